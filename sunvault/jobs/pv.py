@@ -13,7 +13,7 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunvault.functions import paths, timeops
+from sunvault.functions import geo, paths, timeops
 from sunvault.operators import pv
 from sunvault.plans import pv as pv_plans
 from sunvault.session import ensure_utc, fresh_dir
@@ -214,3 +214,12 @@ def union_chunks(spark: SparkSession, root: str) -> DataFrame:
     stacked = pv.union_chunks([pv.typed_readings(with_flag), pv.typed_readings(without_flag)])
     return stacked.select("request_id", "line_number", "ss_id", "date", "generation_wh", "flag")
 
+
+
+def project_osgb(spark: SparkSession, root: str) -> DataFrame:
+    """Solar system positions on the British National Grid (easting, northing in metres)."""
+    ensure_utc(spark)
+    systems = read_table(spark, root, "pv_systems").select(
+        "ss_id", "latitude_rounded", "longitude_rounded"
+    ).distinct()
+    return geo.wgs84_to_osgb(systems, "latitude_rounded", "longitude_rounded")
