@@ -352,7 +352,8 @@ def resample_nearest(pixel_rows: DataFrame, source_channel: str, target_channels
         (F.floor(F.col("tx") / r) + F.col("ox")).alias("bx"),
         (F.floor(F.col("ty") / r) + F.col("oy")).alias("by"),
     )
-    d2 = (F.col("gx") - F.col("tx")) ** 2 + (F.col("gy") - F.col("ty")) ** 2
+    ddx, ddy = F.col("gx") - F.col("tx"), F.col("gy") - F.col("ty")
+    d2 = ddx * ddx + ddy * ddy
     matches = (
         probes.join(sources, ["product_id", "bx", "by"])
         .where(d2 <= r * r)
