@@ -113,9 +113,25 @@ def scan_coverage(products: DataFrame, months: list[datetime],
 # --- Images ------------------------------------------------------------------------------------
 
 
+IMAGE_COLUMNS = [
+    "product_id", "satellite", "channel", "end_time", "ny", "nx", "x_first", "y_first", "dx", "dy", "pixels",
+]
+
+
 def distinct_images(images: DataFrame) -> DataFrame:
-    """One row per (product, channel); repeated rows are exact copies."""
-    return images.dropDuplicates(["product_id", "channel"])
+    """One row per (product, channel); repeated rows are exact copies.
+
+    Copies are removed with a hash aggregate over the image columns (the
+    attribute map, which cannot be hashed, is left out; see
+    :func:`image_attributes`).  Partial aggregation drops copies within a task
+    before the shuffle.
+    """
+    return images.select(*IMAGE_COLUMNS).distinct()
+
+
+def image_attributes(images: DataFrame) -> DataFrame:
+    """Distinct ``(product_id, channel, key, value)`` decoder attributes of every image."""
+    return images.select("product_id", "channel", F.explode("attrs").alias("key", "value")).distinct()
 
 
 def image_rejects(images: DataFrame) -> DataFrame:
@@ -281,8 +297,8 @@ def flatten_channel_attrs(images: DataFrame, products: DataFrame) -> DataFrame:
     product's rounded scan time.  A product's map has at most channels x keys
     entries, so collecting it per product is bounded.
     """
-    entries = distinct_images(images).select(
-        "product_id", "channel", F.explode("attrs").alias("_k", "_v")
+    entries = image_attributes(images).select(
+        "product_id", "channel", F.col("key").alias("_k"), F.col("value").alias("_v")
     ).where(~F.col("_k").isin(*specs.DROPPED_ATTRS))
     per_product = entries.groupBy("product_id").agg(
         F.collect_list(F.struct(F.concat_ws("_", "channel", "_k").alias("key"), F.col("_v").alias("value"))).alias("_e")
@@ -302,22 +318,26 @@ def serialize_attrs(images: DataFrame) -> DataFrame:
     """Storable text for typed image metadata.
 
     Decoder attributes arrive as text; known typed ones are normalised:
-    booleans become ``True``/``False``, times ISO 8601, and the image geometry
-    (a nested record) JSON.  One row per image.
+    booleans become ``True``/``False``, the scan end an ISO 8601 time and the
+    image geometry (a nested record) JSON.  One map per image, collected from
+    at most one entry per attribute.
     """
-    imgs = distinct_images(images)
-    bools = F.transform_values(
-        "attrs",
-        lambda k, v: F.when(F.lower(v).isin("true", "false"), F.initcap(F.lower(v))).otherwise(v),
-    )
-    geometry = F.to_json(F.struct("ny", "nx", "x_first", "y_first", "dx", "dy"))
-    extra = F.create_map(
-        F.lit("end_time"), F.date_format("end_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-        F.lit("geometry"), geometry,
-    )
-    return imgs.select(
+    text = image_attributes(images).select(
+        "product_id", "channel", "key",
+        F.when(F.lower("value").isin("true", "false"), F.initcap(F.lower("value"))).otherwise(F.col("value")).alias("value"),
+    ).where(~F.col("key").isin("end_time", "geometry"))
+    headers = images.select("product_id", "channel", "end_time", "ny", "nx", "x_first", "y_first", "dx", "dy").distinct()
+    typed = headers.select(
         "product_id", "channel",
-        F.map_concat(F.map_filter(bools, lambda k, v: ~k.isin("end_time", "geometry")), extra).alias("attrs"),
+        F.inline(F.array(
+            F.struct(F.lit("end_time").alias("key"),
+                     F.date_format("end_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("value")),
+            F.struct(F.lit("geometry").alias("key"),
+                     F.to_json(F.struct("ny", "nx", "x_first", "y_first", "dx", "dy")).alias("value")),
+        )),
+    )
+    return text.unionByName(typed).groupBy("product_id", "channel").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("attrs")
     )
 
 
