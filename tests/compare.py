@@ -66,10 +66,37 @@ def rows(pdf: pd.DataFrame, columns: list[str], digits: int = 6) -> Counter:
     return out
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 2))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _tolerant_diff(only_a: Counter, only_b: Counter) -> tuple[Counter, Counter]:
+    """Pair up rows that differ only by float rounding (summation order)."""
+    left = sorted(only_a.elements(), key=lambda r: tuple(_coarse(v) for v in r))
+    right = sorted(only_b.elements(), key=lambda r: tuple(_coarse(v) for v in r))
+    if len(left) != len(right):
+        return only_a, only_b
+    if all(_close(p, q) for p, q in zip(left, right)):
+        return Counter(), Counter()
+    return only_a, only_b
+
+
 def assert_same(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, digits: int = 6) -> None:
     assert list(spark_pdf.columns) == list(ref_pdf.columns), (list(spark_pdf.columns), list(ref_pdf.columns))
-    a, b = rows(spark_pdf, list(spark_pdf.columns), digits), rows(ref_pdf, list(ref_pdf.columns), digits)
-    only_spark, only_ref = a - b, b - a
+    a, b = rows(spark_pdf, list(spark_pdf.columns), 12), rows(ref_pdf, list(ref_pdf.columns), 12)
+    only_spark, only_ref = _tolerant_diff(a - b, b - a)
     assert not only_spark and not only_ref, (
         f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
         f"{sum(only_ref.values())} only in reference, e.g. {list(only_ref)[:3]}"
