@@ -25,7 +25,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
     if isinstance(v, float | np.floating):
         if math.isnan(v):
@@ -48,7 +48,7 @@ def _norm(v, digits: int):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, list | tuple | np.ndarray):
-        items = list(v)
+        items = v.tolist() if np.ma.isMaskedArray(v) else list(v)
         if items and isinstance(items[0], tuple) and len(items[0]) == 2 and not isinstance(v, np.ndarray):
             return tuple(sorted((k, _norm(x, digits)) for k, x in items))
         return tuple(_norm(x, digits) for x in items)
