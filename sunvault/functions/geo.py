@@ -68,7 +68,7 @@ def wgs84_to_osgb(df: DataFrame, lat: str, lon: str, easting: str = "easting",
     """Add British National Grid ``easting`` and ``northing`` (float metres) for WGS84 points.
 
     Steps: geodetic to cartesian on WGS84 (height 0), Helmert shift to OSGB36,
-    cartesian back to geodetic on Airy 1830 (fixed-point iteration), then the
+    cartesian back to geodetic on Airy 1830 (Bowring's formula), then the
     National Grid transverse Mercator series.
     """
     a, b = specs.WGS84_A, specs.WGS84_B
@@ -91,16 +91,22 @@ def wgs84_to_osgb(df: DataFrame, lat: str, lon: str, easting: str = "easting",
     })
     a2, b2 = specs.AIRY_A, specs.AIRY_B
     e2a = (a2 * a2 - b2 * b2) / (a2 * a2)
+    ep2 = (a2 * a2 - b2 * b2) / (b2 * b2)
     p = F.sqrt(F.col("_x2") * F.col("_x2") + F.col("_y2") * F.col("_y2"))
     out = out.withColumns({"_p": p, "_lam": F.atan2(F.col("_y2"), F.col("_x2"))})
-    out = out.withColumn("_phi", F.atan(F.col("_z2") / (F.col("_p") * (1 - e2a))))
-    for _ in range(8):
-        nu_i = F.lit(a2) / F.sqrt(1 - F.lit(e2a) * F.sin(F.col("_phi")) * F.sin(F.col("_phi")))
-        out = out.withColumn(
-            "_phi", F.atan((F.col("_z2") + F.lit(e2a) * nu_i * F.sin(F.col("_phi"))) / F.col("_p"))
-        )
+    # Bowring's closed form for the latitude: exact to well under a millimetre
+    # near the surface, and, unlike a fixed-point iteration, a shallow
+    # expression that stays small when the optimizer inlines it.
+    out = out.withColumn("_th", F.atan2(F.col("_z2") * a2, F.col("_p") * b2))
+    out = out.withColumn(
+        "_phi",
+        F.atan2(
+            F.col("_z2") + F.lit(ep2 * b2) * F.pow(F.sin("_th"), 3),
+            F.col("_p") - F.lit(e2a * a2) * F.pow(F.cos("_th"), 3),
+        ),
+    )
     out = national_grid(out, "_phi", "_lam", easting, northing)
-    return out.drop("_x", "_y", "_z", "_x2", "_y2", "_z2", "_p", "_lam", "_phi")
+    return out.drop("_x", "_y", "_z", "_x2", "_y2", "_z2", "_p", "_lam", "_th", "_phi")
 
 
 def national_grid(df: DataFrame, phi_col: str, lam_col: str, easting: str, northing: str) -> DataFrame:
