@@ -56,32 +56,35 @@ def assign_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_path(spark: SparkSession, root: str) -> DataFrame:
-    """Archive paths of every monthly, yearly and weekly window that holds readings."""
+    """Archive paths of every monthly, yearly and weekly window that holds readings.
+
+    One scan: each reading's date is parsed once and fans out to its three
+    windows; readings without an accepted date give null windows, which are
+    dropped after the (small) distinct aggregation rather than by a filter
+    that would parse every date a second time.
+    """
     readings, _ = _inputs(spark, root)
-    stamped = pv.assign_windows(pv.localize_utc(readings).where("accepted"))
-    one_month = F.make_ym_interval(F.lit(0), F.lit(1))
-    one_year = F.make_ym_interval(F.lit(1), F.lit(0))
-    seven_days = F.make_dt_interval(F.lit(7))
+    t = timeops.parse_naive_utc("date")
     period = F.col("period_mins").cast("string")
-    monthly = stamped.select(
-        F.concat(F.lit("passiv_"), period, F.lit("min_monthly")).alias("dataset"),
-        F.col("month_start").alias("window_start"),
-        (F.col("month_start") + one_month).alias("window_end"),
-    )
-    yearly = stamped.select(
-        F.concat(F.lit("passiv_"), period, F.lit("min_yearly")).alias("dataset"),
-        F.col("year_start").alias("window_start"),
-        (F.col("year_start") + one_year).alias("window_end"),
-    )
-    weekly = stamped.select(
-        F.lit("pv_weekly").alias("dataset"),
-        F.col("week_start").alias("window_start"),
-        (F.col("week_start") + seven_days).alias("window_end"),
+    stamped = readings.select(
+        period.alias("_p"),
+        timeops.month_start(t).alias("_m"),
+        timeops.week_start_sunday(t).alias("_w"),
+        timeops.year_start(t).alias("_y"),
     )
-    windows = monthly.unionByName(yearly).unionByName(weekly).distinct()
-    return windows.withColumn(
-        "path", paths.partition_path("dataset", "window_start", "window_end")
+    windows = F.array(
+        F.struct(F.concat(F.lit("passiv_"), F.col("_p"), F.lit("min_monthly")).alias("dataset"),
+                 F.col("_m").alias("window_start"),
+                 (F.col("_m") + F.make_ym_interval(F.lit(0), F.lit(1))).alias("window_end")),
+        F.struct(F.concat(F.lit("passiv_"), F.col("_p"), F.lit("min_yearly")).alias("dataset"),
+                 F.col("_y").alias("window_start"),
+                 (F.col("_y") + F.make_ym_interval(F.lit(1), F.lit(0))).alias("window_end")),
+        F.struct(F.lit("pv_weekly").alias("dataset"),
+                 F.col("_w").alias("window_start"),
+                 (F.col("_w") + F.make_dt_interval(F.lit(7))).alias("window_end")),
     )
+    distinct = stamped.select(F.inline(windows)).distinct().where(F.col("window_start").isNotNull())
+    return distinct.withColumn("path", paths.partition_path("dataset", "window_start", "window_end"))
 
 
 def write_partition(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,13 @@ PIXEL_COLUMNS = ["product_id", "channel", "y", "x", "x_geostationary", "y_geosta
 
 
 def distinct_products(products: DataFrame) -> DataFrame:
-    """One row per product; repeated catalogue rows are exact copies."""
-    return products.dropDuplicates(["product_id"])
+    """One row per product; repeated catalogue rows are exact copies.
+
+    A hash aggregate over whole rows (partial aggregation removes copies before
+    the shuffle); keying on ``product_id`` alone would need a sort-based
+    aggregate to carry the entry list along.
+    """
+    return products.distinct()
 
 
 def with_scan_time(products: DataFrame) -> DataFrame:
@@ -119,14 +124,19 @@ IMAGE_COLUMNS = [
 
 
 def distinct_images(images: DataFrame) -> DataFrame:
-    """One row per (product, channel); repeated rows are exact copies.
-
-    Copies are removed with a hash aggregate over the image columns (the
-    attribute map, which cannot be hashed, is left out; see
-    :func:`image_attributes`).  Partial aggregation drops copies within a task
-    before the shuffle.
+    """One row per (product, channel), hash-partitioned by product.
+
+    Repeated rows are exact copies, so they are removed with a hash aggregate
+    over the image columns (partial aggregation drops copies before the
+    shuffle; the attribute map, which cannot be hashed, is left out, see
+    :func:`image_attributes`).  The images are then partitioned by product, so
+    every later step keyed by product (exploding pixels, aligning a scan's
+    channels, per-image statistics) runs without moving pixel rows again:
+    arrays cost 4 bytes a pixel to shuffle, exploded pixel rows many times more.
+    A product holds at most one image per channel after this, so no partition
+    key is hot.
     """
-    return images.select(*IMAGE_COLUMNS).distinct()
+    return images.select(*IMAGE_COLUMNS).distinct().repartition("product_id")
 
 
 def image_attributes(images: DataFrame) -> DataFrame:

@@ -146,13 +146,12 @@ def missing_partitions(
     expected = expected_windows(spark, datasets, first_start, lag, as_of)
     held = (
         readings.where(F.col("period_mins").isin(*periods))
-        .select("period_mins", timeops.parse_naive_utc("date").alias("t"))
-        .where(F.col("t").isNotNull())
         .select(
             F.concat(F.lit("passiv_"), F.col("period_mins"), F.lit("min_monthly")).alias("dataset"),
-            timeops.month_start("t").alias("window_start"),
+            timeops.month_start(timeops.parse_naive_utc("date")).alias("window_start"),
         )
         .distinct()
+        .where(F.col("window_start").isNotNull())
     )
     return expected.join(held, ["dataset", "window_start"], "left_anti")
 
