@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from sunvault import specs
 from sunvault.functions import geo, pixels, timeops
+from sunvault.session import broadcast_if_small
 
+# Per-image tables (one row per product and channel) broadcast up to this size.
+MAX_IMAGES_BROADCAST = 2_000_000
 PIXEL_COLUMNS = ["product_id", "channel", "y", "x", "x_geostationary", "y_geostationary", "value"]
 
 
@@ -288,7 +291,7 @@ def crop_bbox(pixel_rows: DataFrame, area: str) -> DataFrame:
         F.min(y_in).alias("_y0"), F.max(y_in).alias("_y1"), F.min(x_in).alias("_x0"), F.max(x_in).alias("_x1")
     )
     return (
-        pixel_rows.join(bounds, ["product_id", "channel"])
+        pixel_rows.join(broadcast_if_small(bounds, MAX_IMAGES_BROADCAST), ["product_id", "channel"])
         .where(F.col("y").between(F.col("_y0"), F.col("_y1")) & F.col("x").between(F.col("_x0"), F.col("_x1")))
         .drop("_y0", "_y1", "_x0", "_x1")
     )

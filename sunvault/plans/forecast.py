@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sunvault.functions import paths
 from sunvault.operators import forecast as fc
+from sunvault.session import broadcast_if_small
 from sunvault.sources import archive
 
 RUN_SCHEMA = (
@@ -44,8 +45,8 @@ def ordered_pressure_run(cells: DataFrame) -> DataFrame:
     keys = [*fc.RUN, "step_hours", "variable", "level", "cell"]
     merged = fc.merge_values(p, keys).where(~F.col("conflict"))
     steps, levels = fc.step_level_index(cells)
-    rows = merged.join(steps, [*fc.RUN, "step_hours"]).join(
-        levels.withColumnRenamed("pressure_hpa", "level"), [*fc.RUN, "level"]
+    rows = merged.join(broadcast_if_small(steps, fc.MAX_AXIS_ROWS), [*fc.RUN, "step_hours"]).join(
+        broadcast_if_small(levels.withColumnRenamed("pressure_hpa", "level"), fc.MAX_AXIS_ROWS), [*fc.RUN, "level"]
     )
     return rows.orderBy(*fc.RUN, "step_index", "level_index", "variable", "cell").select(
         "step_hours", "step_index", "level", "level_index", "variable", "cell", "value"
@@ -65,9 +66,11 @@ def write_runs(rows: DataFrame, root: str, order: list[str]) -> list[Row]:
     Returns one report row per run written: rows and partition path.
     """
     parts = _partition_columns(rows)
+    # The cell closes the range key, so even one run and step holding most rows
+    # can be split across tasks.
     (
-        parts.repartitionByRange(*fc.RUN, *order)
-        .sortWithinPartitions(*fc.RUN, *order)
+        parts.repartitionByRange(*fc.RUN, *order, "cell")
+        .sortWithinPartitions(*fc.RUN, *order, "cell")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("model", "init_date", "run_hour")
@@ -154,7 +157,7 @@ def nwp_monthly_archive(cells: DataFrame, root: str, model: str, month_start: da
     (
         rows.select(F.lit(month_start).alias("month_start"), "init_time", "step_hours", "variable",
                     "pressure_hpa", "cell", "value")
-        .repartitionByRange("init_time", "step_hours")
+        .repartitionByRange("init_time", "step_hours", "variable", "cell")
         .sortWithinPartitions("init_time", "step_hours", "variable", "cell")
         .write.mode("overwrite")
         .parquet(f"{root}/{path}")

@@ -45,10 +45,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the plain
-    DataFrame is returned, so the join falls back to a shuffle join (which
-    adaptive execution may still turn into a broadcast from runtime sizes).
+    The small side is materialised once with a reliable checkpoint in the shared
+    work folder, counted there (a cheap read), and the join then reads the
+    checkpoint, so measuring it does not compute it twice.  Beyond the bound the
+    checkpointed DataFrame is returned unhinted and the join falls back to a
+    shuffle join (adaptive execution may still broadcast it, or split skewed
+    partitions, from runtime sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    work_dir(df.sparkSession)
+    materialized = df.checkpoint(eager=True)
+    if materialized.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(materialized)
+    return materialized
