@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from sunvault import specs
 from sunvault.functions.pixels import nan_to_null
-from sunvault.session import broadcast_if_small
-
-# Axis tables (runs x steps, steps x levels, fields) are bounded by the model
-# specs; past this many rows they are joined with a shuffle instead.
-MAX_AXIS_ROWS = 2_000_000
 
 RUN = ["model", "init_time"]
 FIELD = ["level_type", "level", "variable", "step_type"]
@@ -122,8 +117,8 @@ def assemble_runs(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     steps, levels = step_level_index(cells)
     rows = (
         merged.where(~F.col("conflict"))
-        .join(broadcast_if_small(steps, MAX_AXIS_ROWS), [*RUN, "step_hours"], "left")
-        .join(broadcast_if_small(levels, MAX_AXIS_ROWS), [*RUN, "pressure_hpa"], "left")
+        .join(steps, [*RUN, "step_hours"], "left")
+        .join(levels, [*RUN, "pressure_hpa"], "left")
         .select(*RUN, "step_hours", "step_index", "variable", "pressure_hpa", "level_index", "cell", "value")
     )
     conflicts = merged.where("conflict").select(*keys, "low", "high")
@@ -226,12 +221,13 @@ def dense_grid(axes: DataFrame, cells: DataFrame, group: list[str]) -> DataFrame
     """Every combination of a group's axis rows (small) with its cells (large).
 
     ``axes`` holds the group's steps x levels (or steps x variables) and is
-    bounded by the model's step and level counts.  It is broadcast, so a group
-    holding most of the cells (one hot variable or run) is not funnelled into
-    one task by a shuffle on the group key; each cell row meets only its own
+    bounded by the model's step and level counts, so adaptive execution
+    broadcasts it from its measured size and a group holding most of the cells
+    (one hot variable or run) is never funnelled into one task; should it be
+    large, the skew-join split takes over.  Each cell row meets only its own
     group's axis rows.
     """
-    return cells.join(broadcast_if_small(axes, MAX_AXIS_ROWS), group)
+    return cells.join(axes, group)
 
 
 def stack_levels_steps(cells: DataFrame, run: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -318,7 +314,7 @@ def _expected_pairs(cells: DataFrame, model_steps: dict[str, list[int]]) -> tupl
     """
     runs = cells.select(*RUN).distinct()
     fields = cells.select("model", *FIELD).distinct()
-    expected = runs.join(broadcast_if_small(fields, MAX_AXIS_ROWS), "model").select(
+    expected = runs.join(fields, "model").select(
         *RUN, *FIELD, F.explode(expected_step_array("model", model_steps)).alias("step_hours")
     )
     observed = cells.select(*RUN, *FIELD, "step_hours").distinct()

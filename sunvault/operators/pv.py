@@ -13,8 +13,6 @@ from sunvault.session import broadcast_if_small
 
 # A system listing larger than this is joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_SYSTEMS = 2_000_000
-# Distinct archive windows: a century of months is about 1,200.
-MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def select_owner_systems(systems: DataFrame, owner: str = specs.PV_OWNER) -> DataFrame:
@@ -85,10 +83,11 @@ def reuse_or_fetch(existing: DataFrame, incoming: DataFrame, window_col: str = "
     """Merge new rows into an archive where a stored window wins whole.
 
     Only windows with no stored row take incoming rows.  The stored windows are
-    one row per window (bounded by the calendar), so the anti join broadcasts
-    them: a shuffle on the window key would put a whole month in one task.
+    one row per window (bounded by the calendar), so adaptive execution
+    broadcasts them from their measured size; a shuffle on the window key alone
+    would put a whole month in one task.
     """
-    stored = broadcast_if_small(existing.select(window_col).distinct(), MAX_BROADCAST_WINDOWS)
+    stored = existing.select(window_col).distinct()
     fresh = incoming.join(stored, window_col, "left_anti")
     return existing.withColumn("source", F.lit("existing")).unionByName(
         fresh.withColumn("source", F.lit("incoming"))

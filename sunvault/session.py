@@ -43,17 +43,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The small side is materialised once with a reliable checkpoint in the shared
-    work folder, counted there (a cheap read), and the join then reads the
-    checkpoint, so measuring it does not compute it twice.  Beyond the bound the
-    checkpointed DataFrame is returned unhinted and the join falls back to a
-    shuffle join (adaptive execution may still broadcast it, or split skewed
-    partitions, from runtime sizes).
+    """Broadcast a stored dimension table only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is meant for tables
+    read straight from storage.  Beyond the bound the plain DataFrame is
+    returned and the join falls back to a shuffle join.
+
+    Small sides derived inside a plan (distinct axes, windows, per-image bounds)
+    are not counted up front, which would compute them twice: they are left to
+    adaptive query execution, which measures the shuffled side at runtime,
+    broadcasts it below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and
+    otherwise splits skewed partitions of the large side.
     """
-    work_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
-    if materialized.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(materialized)
-    return materialized
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
