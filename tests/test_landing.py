@@ -83,3 +83,26 @@ def test_pending_status(spark):
     got = {r["target"]: r["status"] for r in landing.pending_files(manifest, files).collect()}
     assert got == {"x/a.grib2.bz2": "present", "x/b.grib2.bz2": "compressed_only", "x/c.grib2.bz2": "to_fetch",
                    "g/d.grib2": "present", "g/e.grib2": "to_fetch"}
+
+
+def test_complete_weeks_fetches_only_missing_targets(spark):
+    from sunvault.plans import air
+
+    week = dt.datetime(2023, 12, 31)
+    weeks = spark.createDataFrame([(week,)], "week_start timestamp")
+    held = "cams/20231231-20240107_ozone.nc.zip"
+    files = spark.createDataFrame([(held, 4, week, b"held")], SCHEMA)
+
+    def opener(url: str) -> bytes:
+        # Stands in for the provider: every request returns a small made-up file.
+        return b"netcdf-zip"
+
+    root = tempfile.mkdtemp(prefix="sunvault-landing-")
+    result = air.complete_weeks(weeks, files, root, opener=opener, retries=1)
+    report = result.report.first()
+    assert report["held"] == 1 and len(report["missing"]) == 17 and not report["complete"]
+    fetched = result.fetched.collect()
+    assert len(fetched) == 17 and all(r["ok"] for r in fetched)
+    assert held not in {r["target"] for r in fetched}
+    landed = spark.read.parquet(root)
+    assert landed.count() == 17 and landed.where(F.col("size_bytes") != 10).count() == 0
