@@ -59,10 +59,19 @@ def _partition_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def write_runs(rows: DataFrame, root: str, order: list[str]) -> list[Row]:
+def run_keys(cells: DataFrame) -> list[str]:
+    """Partition keys ``model/init_date/run_hour`` of the runs in ``cells`` (a small list)."""
+    keys = _partition_columns(cells.select(*fc.RUN).distinct()).collect()
+    return [f"{r['model']}/{r['init_date']}/{r['run_hour']}" for r in keys]
+
+
+def write_runs(rows: DataFrame, root: str, order: list[str], schema: str | None = None,
+               runs: list[str] | None = None) -> list[Row]:
     """Write runs as ``model/init_date/run_hour`` partitions, replacing only those runs.
 
-    Returns one report row per run written: rows and partition path.
+    Returns one report row per run written: rows and partition path.  The
+    report is read back from the written partitions (pruned to ``runs`` when
+    given), not recomputed from the input plan.
     """
     parts = _partition_columns(rows)
     # The cell closes the range key, so even one run and step holding most rows
@@ -75,7 +84,10 @@ def write_runs(rows: DataFrame, root: str, order: list[str]) -> list[Row]:
         .partitionBy("model", "init_date", "run_hour")
         .parquet(root)
     )
-    report = parts.groupBy("model", "init_time", "init_date", "run_hour").agg(F.count(F.lit(1)).alias("rows"))
+    written = archive.read_or_empty(rows.sparkSession, root, schema or RUN_SCHEMA)
+    if runs is not None:
+        written = written.where(F.concat_ws("/", "model", "init_date", "run_hour").isin(*runs))
+    report = written.groupBy("model", "init_time", "init_date", "run_hour").agg(F.count(F.lit(1)).alias("rows"))
     return [
         Row(model=r["model"], init_time=r["init_time"], rows=r["rows"],
             path=f"model={r['model']}/init_date={r['init_date']}/run_hour={r['run_hour']}")
@@ -93,9 +105,10 @@ class RunResult:
 def write_forecast_runs(cells: DataFrame, root: str) -> RunResult:
     """Assemble every run in ``cells`` (merged, named, positioned) and store each as a partition."""
     rows, conflicts = fc.assemble_runs(cells)
-    report = write_runs(rows, root, ["step_index", "level_index"])
-    stored = read_runs(cells.sparkSession, root).join(
-        cells.select(*fc.RUN).distinct(), fc.RUN, "left_semi"
+    keys = run_keys(cells)
+    report = write_runs(rows, root, ["step_index", "level_index"], runs=keys)
+    stored = read_runs(cells.sparkSession, root).where(
+        F.concat_ws("/", "model", "init_date", "run_hour").isin(*keys)
     )
     return RunResult(stored, conflicts, report)
 
@@ -124,10 +137,11 @@ def icon_run(cells: DataFrame, grid: DataFrame, root: str) -> tuple[DataFrame, d
         stacked.select(*fc.RUN, "step_hours", "variable", F.col("level").cast("int").alias("pressure_hpa"), "cell", "value")
     )
     located, orphans = fc.attach_coordinates(rows, grid)
-    write_runs(located, root, ["step_hours", "pressure_hpa"])
+    keys = run_keys(cells)
+    write_runs(located, root, ["step_hours", "pressure_hpa"], ICON_SCHEMA, runs=keys)
     spark = cells.sparkSession
-    stored = archive.read_or_empty(spark, root, ICON_SCHEMA).join(
-        cells.select(*fc.RUN).distinct(), fc.RUN, "left_semi"
+    stored = archive.read_or_empty(spark, root, ICON_SCHEMA).where(
+        F.concat_ws("/", "model", "init_date", "run_hour").isin(*keys)
     )
     set_aside = {
         "surface_conflicts": surface.where("conflict").select(*surface_keys, "low", "high"),
