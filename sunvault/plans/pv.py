@@ -80,10 +80,8 @@ def pv_monthly_archive(
     rows = owner_month_rows(readings, systems, period_mins, owner).where(
         pv.in_window("datetime_GMT", start, end)
     )
-    report = archive.write_windows(rows, root)
+    report = archive.write_window(rows, root, path, start, WINDOW_SCHEMA)
     stored = archive.read_window(spark, root, path, WINDOW_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], WINDOW_SCHEMA)
     return WindowResult(stored, report, rejects)
 
 

@@ -95,6 +95,19 @@ def write_windows(
     return written
 
 
+def write_window(df: DataFrame, root: str, path: str, window_start, schema: str,
+                 window_col: str = "window_start", path_col: str = "path") -> list[Row]:
+    """Write rows already cut to one window straight to ``{root}/{path}``; report it.
+
+    With a single window there is nothing to split, so no staging copy is made;
+    the row count is read back from the written folder.
+    """
+    data_cols = [c for c in df.columns if c not in (window_col, path_col)]
+    df.select(*data_cols).write.mode("overwrite").parquet(f"{root}/{path}")
+    n = df.sparkSession.read.schema(schema).parquet(f"{root}/{path}").count()
+    return [Row(**{window_col: window_start, "path": path, "row_count": n})] if n else []
+
+
 def new_batch_id() -> str:
     return uuid.uuid4().hex
 
