@@ -81,6 +81,7 @@ def write_runs(rows: DataFrame, root: str, order: list[str], schema: str | None
         .sortWithinPartitions(*fc.RUN, *order, "cell")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", archive.ARCHIVE_CODEC)
         .partitionBy("model", "init_date", "run_hour")
         .parquet(root)
     )
@@ -173,6 +174,7 @@ def nwp_monthly_archive(cells: DataFrame, root: str, model: str, month_start: da
         .repartitionByRange("init_time", "step_hours", "variable", "cell")
         .sortWithinPartitions("init_time", "step_hours", "variable", "cell")
         .write.mode("overwrite")
+        .option("compression", archive.ARCHIVE_CODEC)
         .parquet(f"{root}/{path}")
     )
     return archive.read_window(spark, root, path, MONTH_SCHEMA)

@@ -110,7 +110,7 @@ def pv_yearly_rollup(spark: SparkSession, root: str, period_mins: int, year: int
         rows = rows.unionByName(p)
     ystart = datetime(year, 1, 1, tzinfo=timezone.utc) + relativedelta(hours=specs.PV_YEAR_OFFSET_HOURS)
     ypath = paths.window_path(yearly_dataset(period_mins), ystart, ystart + relativedelta(years=1))
-    rows.write.mode("overwrite").parquet(f"{root}/{ypath}")
+    rows.write.mode("overwrite").option("compression", archive.ARCHIVE_CODEC).parquet(f"{root}/{ypath}")
     stored = spark.read.schema(schema).parquet(f"{root}/{ypath}")
     return WindowResult(stored, [Row(window_start=ystart, path=ypath)])
 

@@ -26,6 +26,8 @@ from sunvault.session import fresh_dir
 
 # Windows written concurrently: each write is its own Spark job.
 WINDOW_WRITE_THREADS = 4
+# Archives are zstd-compressed Parquet.
+ARCHIVE_CODEC = "zstd"
 
 
 def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataFrame | None:
@@ -86,6 +88,7 @@ def write_windows(
             staged.where(F.col(key) == w[key])
             .select(*data_cols)
             .write.mode("overwrite")
+            .option("compression", ARCHIVE_CODEC)
             .parquet(target)
         )
         return Row(**{window_col: w[window_col], "path": w[path_col], "row_count": w["row_count"]})
@@ -103,7 +106,7 @@ def write_window(df: DataFrame, root: str, path: str, window_start, schema: str,
     the row count is read back from the written folder.
     """
     data_cols = [c for c in df.columns if c not in (window_col, path_col)]
-    df.select(*data_cols).write.mode("overwrite").parquet(f"{root}/{path}")
+    df.select(*data_cols).write.mode("overwrite").option("compression", ARCHIVE_CODEC).parquet(f"{root}/{path}")
     n = df.sparkSession.read.schema(schema).parquet(f"{root}/{path}").count()
     return [Row(**{window_col: window_start, "path": path, "row_count": n})] if n else []
 

@@ -146,3 +146,18 @@ def test_monthly_forecast_window_is_reused(spark, data_dir):
     n = forecast_plans.nwp_monthly_archive(cells, root, "gfs", month).count()
     assert n > 0
     assert forecast_plans.nwp_monthly_archive(cells.limit(0), root, "gfs", month).count() == n
+
+
+def test_archive_files_are_zstd(spark, data_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    readings = read_table(spark, f"{data_dir}/odd", "pv_readings")
+    systems = read_table(spark, f"{data_dir}/odd", "pv_systems")
+    root = fresh("pv")
+    pv_plans.pv_monthly_archive(readings, systems, root, 5, dt.datetime(2024, 1, 1, 12, tzinfo=UTC))
+    files = glob.glob(f"{root}/2024/01/202401_5min.parquet/*.parquet")
+    assert files
+    meta = pq.ParquetFile(files[0]).metadata
+    assert meta.row_group(0).column(0).compression == "ZSTD"
