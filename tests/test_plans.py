@@ -31,3 +31,23 @@ def test_no_python_in_native_jobs(spark, data_dir):
                forecast.gfs_run_assembly(spark, f"{data_dir}/sf0.01")):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "MapInPandas" not in text
+
+
+def test_archive_reads_prune_partitions(spark, data_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from sunvault.plans import forecast as forecast_plans
+    from sunvault.sources.tables import read_table
+
+    cells = read_table(spark, f"{data_dir}/sf0.01", "nwp_cells").where(F.col("model") == "gfs")
+    root = tempfile.mkdtemp(prefix="sunvault-runs-")
+    forecast_plans.write_forecast_runs(cells, root)
+    one_run = forecast_plans.read_runs(spark, root, "gfs").where(
+        (F.col("init_date") == "2024-01-01") & (F.col("run_hour") == "06")
+    )
+    text = plan_text(one_run)
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "model" in filters and "init_date" in filters and "run_hour" in filters
+    assert one_run.count() == one_run.where(F.col("init_time") == "2024-01-01 06:00:00").count() > 0
