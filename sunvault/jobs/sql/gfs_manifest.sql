@@ -1,14 +1,13 @@
--- GFS step files per run of each day with landed forecast files.
+-- GFS step files per run the landing area has started to receive.
 WITH runs AS (
-    SELECT model, day + to_hours(h) AS init_time
+    SELECT DISTINCT m.model, r.init_time
     FROM (
-        SELECT DISTINCT 'gfs' AS model, date_trunc('day', try_strptime(regexp_extract(path, '^gfs/\d{4}/\d{8}/gfs\.0p25\.(\d{10})\.f\d{3}\.grib2$', 1), '%Y%m%d%H')) AS day
+        SELECT try_strptime(coalesce(
+                   nullif(regexp_extract(path, '^gfs/\d{4}/\d{8}/gfs\.0p25\.(\d{10})\.f\d{3}\.grib2$', 1), ''),
+                   nullif(regexp_extract(path, '^icon/eu/(\d{10})/', 1), '')), '%Y%m%d%H') AS init_time
         FROM landed_files
-        UNION
-        SELECT DISTINCT 'icon', date_trunc('day', try_strptime(regexp_extract(path, '^icon/eu/(\d{10})/', 1), '%Y%m%d%H'))
-        FROM landed_files
-    ), (SELECT unnest([0, 6, 12, 18]) AS h)
-    WHERE day IS NOT NULL
+    ) r, (VALUES ('gfs'), ('icon')) m(model)
+    WHERE r.init_time IS NOT NULL
 ),
 gfs AS (
     SELECT 'gfs' AS dataset, init_time,
