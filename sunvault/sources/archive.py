@@ -43,14 +43,6 @@ def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataF
         raise
 
 
-def read_windows(spark: SparkSession, root: str, paths: list[str], schema: str) -> DataFrame:
-    """Union of the stored windows among ``paths``; absent windows add nothing."""
-    found = [p for p in paths if read_window(spark, root, p, schema) is not None]
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in found])
-
-
 def write_windows(
     df: DataFrame,
     root: str,
@@ -115,12 +107,6 @@ def new_batch_id() -> str:
     return uuid.uuid4().hex
 
 
-def committed(data: DataFrame, commits: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``data`` whose ``(keys, batch_id)`` is recorded in ``commits``."""
-    done = commits.select(*keys, "batch_id").distinct()
-    return data.join(done, [*keys, "batch_id"], "left_semi")
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table, or an empty one of ``schema`` if it does not exist yet."""
     try:

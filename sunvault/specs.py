@@ -95,7 +95,6 @@ MODEL_STEPS = {
     "icon_global": list(range(0, 73, 3)),
     "ecmwf_ens": list(range(0, 49, 6)),
 }
-RUN_HOURS = (0, 6, 12, 18)
 
 # GFS: step files 0 to 81 hours by 3 at 0.25 degrees.
 GFS_STEPS = list(range(0, 82, 3))
