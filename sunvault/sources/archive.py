@@ -30,15 +30,23 @@ WINDOW_WRITE_THREADS = 4
 ARCHIVE_CODEC = "zstd"
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataFrame | None:
     """Rows of one stored window, or None when the window was never written.
 
+    A window counts as stored only when its folder holds the ``_SUCCESS``
+    marker that Spark's output committer writes at job commit, so a folder left
+    by a writer that died half-way is treated as absent and written again.
     Only a missing path means "not stored"; any other read error is raised.
     """
     try:
+        spark.read.text(f"{root}/{path}/_SUCCESS")
         return spark.read.schema(schema).parquet(f"{root}/{path}")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing(err):
             return None
         raise
 
@@ -112,6 +120,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing(err):
             return spark.createDataFrame([], schema)
         raise

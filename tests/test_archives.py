@@ -161,3 +161,17 @@ def test_archive_files_are_zstd(spark, data_dir):
     assert files
     meta = pq.ParquetFile(files[0]).metadata
     assert meta.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_window_without_commit_marker_is_rewritten(spark, data_dir):
+    readings = read_table(spark, f"{data_dir}/odd", "pv_readings")
+    systems = read_table(spark, f"{data_dir}/odd", "pv_systems")
+    root = fresh("pv")
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
+    path = "2024/01/202401_5min.parquet"
+    # A writer that died before committing: data files but no _SUCCESS marker.
+    readings.limit(3).select("ss_id", "date", "generation_wh").write.parquet(f"{root}/{path}")
+    os.remove(f"{root}/{path}/_SUCCESS")
+    assert archive.read_window(spark, root, path, pv_plans.WINDOW_SCHEMA) is None
+    result = pv_plans.pv_monthly_archive(readings, systems, root, 5, start)
+    assert result.report and result.rows.count() == result.report[0]["row_count"] > 3
