@@ -88,3 +88,12 @@ def test_ensemble_stats_population_spread(spark):
     assert math.isclose(out[7]["std"], math.sqrt(1.25))
     assert 8 not in out
     assert out[9]["members"] == 0 and out[9]["mean"] is None
+
+
+def test_merge_ignores_input_order(spark, data_dir):
+    cells = read_table(spark, f"{data_dir}/odd", "nwp_cells").where(F.col("model") == "gfs")
+    variables = ["t2m", "d2m", "r2", "u10", "v10"]
+    a, _ = fc.merge_variables(cells, variables, ["init_time", "step_hours", "cell"])
+    shuffled = cells.orderBy(F.rand(11)).repartition(7)
+    b, _ = fc.merge_variables(shuffled, variables, ["init_time", "step_hours", "cell"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -42,3 +42,13 @@ def test_explode_grid_rejects_truncated_images(spark, data_dir):
     assert sat.explode_grid(sat.distinct_images(images)).count() == expected
     rejects = sat.image_rejects(sat.distinct_images(images)).count()
     assert rejects == sat.distinct_images(images).count() - valid.count()
+
+
+def test_rescale_stays_in_unit_interval_and_keeps_missing(spark, data_dir):
+    px = sat.explode_grid(sat.distinct_images(read_table(spark, f"{data_dir}/sf0.1", "sat_images")))
+    scaled = sat.rescale_channels(px)
+    assert scaled.where((F.col("value") < 0) | (F.col("value") > 1)).count() == 0
+    assert scaled.where(F.col("value").isNull()).count() == px.where(F.col("value").isNull()).count()
+    rounded = sat.quantize_half(scaled)
+    assert rounded.where((F.col("value") < 0) | (F.col("value") > 1)).count() == 0
+    assert rounded.where(F.col("value").isNull()).count() == px.where(F.col("value").isNull()).count()
