@@ -97,7 +97,8 @@ def select_channels(spark: SparkSession, root: str) -> DataFrame:
 
 def select_roi(spark: SparkSession, root: str) -> DataFrame:
     """Pixels of every channel inside the validation region."""
-    return sat.select_roi(_pixels(spark, root)).select(*sat.PIXEL_COLUMNS)
+    images = sat.distinct_images(_images(spark, root))
+    return sat.explode_region(images, specs.ROI_X, specs.ROI_Y).select(*sat.PIXEL_COLUMNS)
 
 
 def crop_bbox(spark: SparkSession, root: str) -> DataFrame:

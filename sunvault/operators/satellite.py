@@ -179,6 +179,62 @@ def explode_grid(images: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def _index_range(lo: float, hi: float, first: str, step: str, size: str) -> tuple[Column, Column]:
+    """Index range (with one index of margin) whose coordinates may fall in ``[lo, hi]``.
+
+    A zero step gives null quotients, and ``greatest``/``least`` then fall back
+    to the whole axis.
+    """
+    a = F.try_divide(F.lit(lo) - F.col(first), F.col(step))
+    b = F.try_divide(F.lit(hi) - F.col(first), F.col(step))
+    start = F.greatest(F.floor(F.least(a, b)) - 1, F.lit(0)).cast("int")
+    end = F.least(F.ceil(F.greatest(a, b)) + 1, F.col(size) - 1).cast("int")
+    return start, end
+
+
+def explode_region(images: DataFrame, x_bounds: tuple[float, float], y_bounds: tuple[float, float],
+                   keep: list[str] | None = None) -> DataFrame:
+    """Pixel rows of valid images inside a projection-metre box, bounds inclusive.
+
+    Only the rows and column slice of each image that can reach the box are
+    exploded; the exact coordinate test then runs on those pixels.  On a
+    full-disk scan a regional box is a fraction of a percent of the pixels, so
+    this does that much less work than exploding the whole image.
+    """
+    keep = keep or []
+    (x_lo, x_hi), (y_lo, y_hi) = sorted(x_bounds), sorted(y_bounds)
+    x0, x1 = _index_range(x_lo, x_hi, "x_first", "dx", "nx")
+    y0, y1 = _index_range(y_lo, y_hi, "y_first", "dy", "ny")
+    ranged = valid_images(images).select(
+        "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels", *keep,
+        x0.alias("_x0"), x1.alias("_x1"), y0.alias("_y0"), y1.alias("_y1"),
+    ).where((F.col("_x0") <= F.col("_x1")) & (F.col("_y0") <= F.col("_y1")))
+    rows = ranged.select(
+        "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels", "_x0", "_x1", *keep,
+        F.explode(F.sequence("_y0", "_y1")).alias("y"),
+    )
+    cells = rows.select(
+        "product_id", "channel", "x_first", "y_first", "dx", "dy", "y", "_x0", *keep,
+        F.posexplode(
+            F.slice("pixels", F.col("y") * F.col("nx") + F.col("_x0") + 1, F.col("_x1") - F.col("_x0") + 1)
+        ).alias("_i", "_v"),
+    )
+    x = (F.col("_x0") + F.col("_i")).cast("int")
+    out = cells.select(
+        "product_id",
+        "channel",
+        F.col("y").cast("int").alias("y"),
+        x.alias("x"),
+        (F.col("x_first") + x * F.col("dx")).alias("x_geostationary"),
+        (F.col("y_first") + F.col("y").cast("int") * F.col("dy")).alias("y_geostationary"),
+        pixels.nan_to_null("_v").alias("value"),
+        *keep,
+    )
+    return out.where(
+        F.col("x_geostationary").between(x_lo, x_hi) & F.col("y_geostationary").between(y_lo, y_hi)
+    )
+
+
 def in_roi(x_col: str = "x_geostationary", y_col: str = "y_geostationary") -> Column:
     """Inside the validation region, bounds inclusive, whatever their order."""
     (x1, x2), (y1, y2) = specs.ROI_X, specs.ROI_Y
@@ -203,7 +259,7 @@ def image_null_fraction(images: DataFrame) -> DataFrame:
     ``nulls_per_x`` divides by the number of region columns instead of pixels,
     the figure older reports used.  One partial-then-final aggregation per image.
     """
-    rows = select_roi(explode_grid(images, keep=["satellite", "end_time"]))
+    rows = explode_region(images, specs.ROI_X, specs.ROI_Y, keep=["satellite", "end_time"])
     return (
         rows.groupBy("product_id", "channel")
         .agg(

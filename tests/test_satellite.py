@@ -52,3 +52,26 @@ def test_rescale_stays_in_unit_interval_and_keeps_missing(spark, data_dir):
     rounded = sat.quantize_half(scaled)
     assert rounded.where((F.col("value") < 0) | (F.col("value") > 1)).count() == 0
     assert rounded.where(F.col("value").isNull()).count() == px.where(F.col("value").isNull()).count()
+
+
+def test_explode_region_equals_explode_then_filter(spark):
+    # Made-up image geometries: pixels land exactly on the box edges, steps of both signs, one zero step.
+    schema = ("product_id bigint, satellite string, channel string, end_time timestamp, ny int, nx int, "
+              "x_first double, y_first double, dx double, dy double, pixels array<float>")
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, "rss", "IR_016", t, 6, 7, -1000.0, 0.0, 500.0, 250.0, [float(i) for i in range(42)]),
+        (2, "rss", "IR_016", t, 6, 7, 2000.0, 1250.0, -500.0, -250.0, [float(i) for i in range(42)]),
+        (3, "rss", "IR_016", t, 3, 3, 0.0, 0.0, 0.0, 100.0, [float(i) for i in range(9)]),
+        (4, "rss", "IR_016", t, 3, 3, 9e6, 9e6, 1.0, 1.0, [float(i) for i in range(9)]),
+    ]
+    images = spark.createDataFrame(rows, schema)
+    box_x, box_y = (1000.0, -500.0), (250.0, 1000.0)
+    fast = sat.explode_region(images, box_x, box_y)
+    slow = sat.explode_grid(images).where(
+        F.col("x_geostationary").between(-500.0, 1000.0) & F.col("y_geostationary").between(250.0, 1000.0)
+    )
+    assert fast.count() > 0
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
