@@ -103,8 +103,7 @@ def select_roi(spark: SparkSession, root: str) -> DataFrame:
 
 def crop_bbox(spark: SparkSession, root: str) -> DataFrame:
     """Every image cropped to the pixel rectangle covering the UK box."""
-    px = _pixels(spark, root, keep=["satellite"])
-    return sat.crop_bbox(px, "UK").select(*sat.PIXEL_COLUMNS)
+    return sat.crop_bbox(sat.distinct_images(_images(spark, root)), "UK").select(*sat.PIXEL_COLUMNS)
 
 
 def rescale_channels(spark: SparkSession, root: str) -> DataFrame:

@@ -192,24 +192,16 @@ def _index_range(lo: float, hi: float, first: str, step: str, size: str) -> tupl
     return start, end
 
 
-def explode_region(images: DataFrame, x_bounds: tuple[float, float], y_bounds: tuple[float, float],
-                   keep: list[str] | None = None) -> DataFrame:
-    """Pixel rows of valid images inside a projection-metre box, bounds inclusive.
+def explode_ranges(ranged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Pixel rows of the index rectangle ``[_y0, _y1] x [_x0, _x1]`` of each image row.
 
-    Only the rows and column slice of each image that can reach the box are
-    exploded; the exact coordinate test then runs on those pixels.  On a
-    full-disk scan a regional box is a fraction of a percent of the pixels, so
-    this does that much less work than exploding the whole image.
+    Each image row yields one row per image row of the rectangle (a ``sequence``),
+    then one pixel per element of the matching slice of the flat pixel array, so
+    nothing outside the rectangle is exploded.  Empty rectangles yield nothing.
     """
     keep = keep or []
-    (x_lo, x_hi), (y_lo, y_hi) = sorted(x_bounds), sorted(y_bounds)
-    x0, x1 = _index_range(x_lo, x_hi, "x_first", "dx", "nx")
-    y0, y1 = _index_range(y_lo, y_hi, "y_first", "dy", "ny")
-    ranged = valid_images(images).select(
-        "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels", *keep,
-        x0.alias("_x0"), x1.alias("_x1"), y0.alias("_y0"), y1.alias("_y1"),
-    ).where((F.col("_x0") <= F.col("_x1")) & (F.col("_y0") <= F.col("_y1")))
-    rows = ranged.select(
+    valid = ranged.where((F.col("_x0") <= F.col("_x1")) & (F.col("_y0") <= F.col("_y1")))
+    rows = valid.select(
         "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels", "_x0", "_x1", *keep,
         F.explode(F.sequence("_y0", "_y1")).alias("y"),
     )
@@ -220,16 +212,37 @@ def explode_region(images: DataFrame, x_bounds: tuple[float, float], y_bounds: t
         ).alias("_i", "_v"),
     )
     x = (F.col("_x0") + F.col("_i")).cast("int")
-    out = cells.select(
+    y = F.col("y").cast("int")
+    return cells.select(
         "product_id",
         "channel",
-        F.col("y").cast("int").alias("y"),
+        y.alias("y"),
         x.alias("x"),
         (F.col("x_first") + x * F.col("dx")).alias("x_geostationary"),
-        (F.col("y_first") + F.col("y").cast("int") * F.col("dy")).alias("y_geostationary"),
+        (F.col("y_first") + y * F.col("dy")).alias("y_geostationary"),
         pixels.nan_to_null("_v").alias("value"),
         *keep,
     )
+
+
+def explode_region(images: DataFrame, x_bounds: tuple[float, float], y_bounds: tuple[float, float],
+                   keep: list[str] | None = None) -> DataFrame:
+    """Pixel rows of valid images inside a projection-metre box, bounds inclusive.
+
+    Only the rows and column slice of each image that can reach the box are
+    exploded; the exact coordinate test then runs on those pixels.  On a
+    full-disk scan a regional box is a fraction of a percent of the pixels, so
+    this does that much less work than exploding the whole image.
+    """
+    keep = keep or []
+    (x_lo, x_hi), (y_lo, y_hi) = sorted(x_bounds), sorted(y_bounds)
+    x0, x1 = _index_range(x_lo, x_hi, "x_first", "dx", "nx")
+    y0, y1 = _index_range(y_lo, y_hi, "y_first", "dy", "ny")
+    ranged = valid_images(images).select(
+        "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels", *keep,
+        x0.alias("_x0"), x1.alias("_x1"), y0.alias("_y0"), y1.alias("_y1"),
+    )
+    out = explode_ranges(ranged, keep)
     return out.where(
         F.col("x_geostationary").between(x_lo, x_hi) & F.col("y_geostationary").between(y_lo, y_hi)
     )
@@ -319,35 +332,48 @@ def stack_channels(wide: DataFrame, channels: tuple[str, ...], keys: list[str])
     return wide.unpivot(keys, list(channels), "channel", "value")
 
 
-def crop_bbox(pixel_rows: DataFrame, area: str) -> DataFrame:
-    """Crop each image to the smallest pixel rectangle covering a named lon/lat box.
+GEOMETRY = ["satellite", "ny", "nx", "x_first", "y_first", "dx", "dy"]
+
+
+def crop_bbox(images: DataFrame, area: str) -> DataFrame:
+    """Crop each valid image to the smallest pixel rectangle covering a named lon/lat box.
 
-    ``RSS`` means no crop; an unknown name is an error.  The rectangle comes from
-    one small aggregate per image, joined back on the image key.
+    ``RSS`` means no crop; an unknown name is an error.  Which pixels fall in
+    the box depends only on an image's geometry (satellite, grid size, origin
+    and step), so longitudes and latitudes are computed once per distinct
+    geometry, giving one small rectangle per geometry; each image then explodes
+    only its rectangle.  Off-disk pixels are never inside; an image whose
+    geometry has no pixel inside yields nothing.
     """
     if area not in specs.AREAS:
         raise ValueError(f"unknown area {area!r}")
     box = specs.AREAS[area]
+    valid = valid_images(images)
     if box is None:
-        return pixel_rows
+        return explode_grid(valid)
     min_lon, min_lat, max_lon, max_lat = box
-    located = geo.with_geos_lonlat(
-        pixel_rows, "x_geostationary", "y_geostationary", geo.sub_longitude("satellite"), "_lon", "_lat"
-    )
+    geometries = valid.select(*GEOMETRY).distinct()
+    grid = geometries.select(*GEOMETRY, F.explode(F.sequence(F.lit(0), F.col("ny") * F.col("nx") - 1)).alias("_k"))
+    grid = grid.select(
+        *GEOMETRY,
+        (F.col("_k") / F.col("nx")).cast("int").alias("_gy"),
+        (F.col("_k") % F.col("nx")).cast("int").alias("_gx"),
+    ).withColumns({
+        "_xg": F.col("x_first") + F.col("_gx") * F.col("dx"),
+        "_yg": F.col("y_first") + F.col("_gy") * F.col("dy"),
+    })
+    located = geo.with_geos_lonlat(grid, "_xg", "_yg", geo.sub_longitude("satellite"), "_lon", "_lat")
     # The in-box test feeds conditional aggregates rather than a filter: a filter
     # would be pushed below the projection and inline the whole formula into it.
     located = located.withColumn(
         "_in", F.coalesce(F.col("_lon").between(min_lon, max_lon) & F.col("_lat").between(min_lat, max_lat), F.lit(False))
     )
-    y_in, x_in = F.when(F.col("_in"), F.col("y")), F.when(F.col("_in"), F.col("x"))
-    bounds = located.groupBy("product_id", "channel").agg(
+    y_in, x_in = F.when(F.col("_in"), F.col("_gy")), F.when(F.col("_in"), F.col("_gx"))
+    rectangles = located.groupBy(*GEOMETRY).agg(
         F.min(y_in).alias("_y0"), F.max(y_in).alias("_y1"), F.min(x_in).alias("_x0"), F.max(x_in).alias("_x1")
-    )
-    return (
-        pixel_rows.join(bounds, ["product_id", "channel"])
-        .where(F.col("y").between(F.col("_y0"), F.col("_y1")) & F.col("x").between(F.col("_x0"), F.col("_x1")))
-        .drop("_y0", "_y1", "_x0", "_x1")
-    )
+    ).where(F.col("_y0").isNotNull())
+    ranged = valid.join(F.broadcast(rectangles), GEOMETRY)
+    return explode_ranges(ranged, ["satellite"])
 
 
 def pixel_lonlat(pixel_rows: DataFrame) -> DataFrame:

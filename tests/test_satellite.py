@@ -75,3 +75,12 @@ def test_explode_region_equals_explode_then_filter(spark):
     )
     assert fast.count() > 0
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_crop_area_names(spark, data_dir):
+    import pytest
+
+    images = sat.distinct_images(read_table(spark, f"{data_dir}/odd", "sat_images"))
+    assert sat.crop_bbox(images, "RSS").count() == sat.explode_grid(images).count()
+    with pytest.raises(ValueError):
+        sat.crop_bbox(images, "Atlantis")
