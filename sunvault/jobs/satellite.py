@@ -153,7 +153,7 @@ def serialize_attrs(spark: SparkSession, root: str) -> DataFrame:
 
 def pixel_lonlat(spark: SparkSession, root: str) -> DataFrame:
     """Longitude and latitude of every distinct pixel centre."""
-    return sat.pixel_lonlat(_pixels(spark, root, keep=["satellite"])).select(
+    return sat.pixel_lonlat(_images(spark, root)).select(
         "satellite", "x_geostationary", "y_geostationary", "longitude", "latitude"
     )
 

@@ -13,7 +13,7 @@ cams AS (
 held AS (SELECT path AS target, size_bytes FROM landed_files WHERE size_bytes > 0)
 SELECT timezone('UTC', init_time) AS week_start, count(h.size_bytes) AS held,
        coalesce(list_sort(list(variable) FILTER (WHERE h.size_bytes IS NULL)), []) AS missing,
-       coalesce(sum(h.size_bytes), 0) AS total_bytes,
+       CAST(coalesce(sum(h.size_bytes), 0) AS BIGINT) AS total_bytes,
        count(h.size_bytes) = 18 AS complete
 FROM cams c LEFT JOIN held h USING (target)
 GROUP BY init_time

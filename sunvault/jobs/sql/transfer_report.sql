@@ -46,6 +46,6 @@ names AS (
 ),
 bytes AS (SELECT n.dataset, n.init_time, sum(f.size_bytes) AS total_bytes FROM names n JOIN landed_files f USING (path) GROUP BY ALL)
 SELECT c.dataset AS model, timezone('UTC', c.init_time) AS init_time, c.files_landed, c.files_missing,
-       coalesce(b.total_bytes, 0) AS total_bytes,
+       CAST(coalesce(b.total_bytes, 0) AS BIGINT) AS total_bytes,
        CASE WHEN c.files_landed = 0 THEN 'not yet available' WHEN c.files_missing = 0 THEN 'complete' ELSE 'partial' END AS state
 FROM counts c LEFT JOIN bytes b USING (dataset, init_time)

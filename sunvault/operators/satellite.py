@@ -376,9 +376,23 @@ def crop_bbox(images: DataFrame, area: str) -> DataFrame:
     return explode_ranges(ranged, ["satellite"])
 
 
-def pixel_lonlat(pixel_rows: DataFrame) -> DataFrame:
-    """Longitude and latitude of each distinct pixel centre of each satellite."""
-    centres = pixel_rows.select("satellite", "x_geostationary", "y_geostationary").distinct()
+def pixel_lonlat(images: DataFrame) -> DataFrame:
+    """Longitude and latitude of each distinct pixel centre of each satellite.
+
+    Pixel centres depend only on image geometry, so each distinct geometry's
+    grid is generated once (not every image's pixels) before the centres are
+    de-duplicated and located.
+    """
+    geometries = valid_images(images).select(*GEOMETRY).distinct()
+    grid = geometries.select(
+        "satellite", "nx", "x_first", "y_first", "dx", "dy",
+        F.explode(F.sequence(F.lit(0), F.col("ny") * F.col("nx") - 1)).alias("_k"),
+    )
+    centres = grid.select(
+        "satellite",
+        (F.col("x_first") + (F.col("_k") % F.col("nx")).cast("int") * F.col("dx")).alias("x_geostationary"),
+        (F.col("y_first") + (F.col("_k") / F.col("nx")).cast("int") * F.col("dy")).alias("y_geostationary"),
+    ).distinct()
     return geo.with_geos_lonlat(centres, "x_geostationary", "y_geostationary", geo.sub_longitude("satellite"))
 
 
