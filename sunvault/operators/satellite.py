@@ -3,12 +3,16 @@
 Images arrive as one row per product and channel with a row-major pixel array.
 Most operators work on the long pixel table made by :func:`explode_grid`; the
 per-pixel work is native column arithmetic inside whole-stage code generation.
+Operators that need only part of an image (a region, a crop rectangle) explode
+only that part (:func:`explode_ranges`), and what depends only on an image's
+geometry (pixel positions, crop rectangles) is computed once per geometry.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,8 +96,6 @@ def scan_coverage(products: DataFrame, months: list[datetime],
                   satellites: dict[str, specs.Satellite] = specs.SATELLITES) -> DataFrame:
     """Scans found per satellite and calendar month against the count the cadence implies."""
     spark = products.sparkSession
-    from dateutil.relativedelta import relativedelta
-
     cal = spark.createDataFrame(
         [
             (s.name, m, int((m + relativedelta(months=1) - m).total_seconds() // 60) // s.cadence_mins)
