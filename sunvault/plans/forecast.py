@@ -124,8 +124,8 @@ def icon_run(cells: DataFrame, grid: DataFrame, root: str) -> tuple[DataFrame, d
     """Assemble unstructured-grid runs: stack pressure fields, merge with surface, locate cells.
 
     Surface fields keep their variable name; pressure fields are stacked so a
-    level missing at a step appears with a null value.  Conflicting keys and
-    cells without coordinates are set aside.  Each run is stored as its own
+    level missing at a step appears with a null value.  Conflicting keys,
+    cells without coordinates and fields with no data are set aside.  Each run is stored as its own
     partition and read back.
     """
     kept = fc.filter_level_types(cells)
@@ -148,6 +148,8 @@ def icon_run(cells: DataFrame, grid: DataFrame, root: str) -> tuple[DataFrame, d
         "surface_conflicts": surface.where("conflict").select(*surface_keys, "low", "high"),
         "level_conflicts": level_conflicts,
         "no_coordinates": orphans,
+        # Fields, and steps of a field, with no data in the run: reported, then skipped.
+        "missing_fields": fc.missing_fields(cells),
     }
     return stored, set_aside
 
