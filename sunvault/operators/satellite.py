@@ -408,9 +408,13 @@ def flatten_channel_attrs(images: DataFrame, products: DataFrame) -> DataFrame:
     entries = image_attributes(images).select(
         "product_id", "channel", F.col("key").alias("_k"), F.col("value").alias("_v")
     ).where(~F.col("_k").isin(*specs.DROPPED_ATTRS))
-    per_product = entries.groupBy("product_id").agg(
+    collected = entries.groupBy("product_id").agg(
         F.collect_list(F.struct(F.concat_ws("_", "channel", "_k").alias("key"), F.col("_v").alias("value"))).alias("_e")
     )
+    # Every product with an image gets a row, even one whose images carry no kept attribute.
+    per_product = images.select("product_id").distinct().join(collected, "product_id", "left").withColumn(
+        "_e", F.coalesce("_e", F.array().cast("array<struct<key:string,value:string>>"))
+    )
     times = with_scan_time(distinct_products(products)).select(
         "product_id", F.date_format("scan_time", "yyyy-MM-dd HH:mm:ss").alias("_t")
     )

@@ -84,3 +84,21 @@ def test_crop_area_names(spark, data_dir):
     assert sat.crop_bbox(images, "RSS").count() == sat.explode_grid(images).count()
     with pytest.raises(ValueError):
         sat.crop_bbox(images, "Atlantis")
+
+
+def test_flatten_keeps_products_without_kept_attributes(spark):
+    import datetime as dt
+
+    schema = ("product_id bigint, satellite string, channel string, end_time timestamp, ny int, nx int, "
+              "x_first double, y_first double, dx double, dy double, pixels array<float>, attrs map<string,string>")
+    t = dt.datetime(2024, 1, 1)
+    images = spark.createDataFrame(
+        [(1, "rss", "IR_016", t, 1, 1, 0.0, 0.0, 1.0, 1.0, [1.0], {"area": "x", "_satpy_id": "y"}),
+         (2, "rss", "IR_016", t, 1, 1, 0.0, 0.0, 1.0, 1.0, [1.0], {}),
+         (3, "rss", "IR_039", t, 1, 1, 0.0, 0.0, 1.0, 1.0, [1.0], {"units": "K"})], schema)
+    products = spark.createDataFrame(
+        [(1, "rss", "c", t, dt.datetime(2024, 1, 1, 0, 2, 30), t, ["a.nat"])],
+        "product_id bigint, satellite string, collection string, sensing_start timestamp, "
+        "sensing_end timestamp, published_at timestamp, entries array<string>")
+    got = {r["product_id"]: dict(r["attrs"]) for r in sat.flatten_channel_attrs(images, products).collect()}
+    assert got == {1: {"end_time": "2024-01-01 00:00:00"}, 2: {}, 3: {"IR_039_units": "K"}}
