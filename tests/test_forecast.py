@@ -97,3 +97,16 @@ def test_merge_ignores_input_order(spark, data_dir):
     shuffled = cells.orderBy(F.rand(11)).repartition(7)
     b, _ = fc.merge_variables(shuffled, variables, ["init_time", "step_hours", "cell"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_normalize_fields_shared_schema(spark, data_dir):
+    cells = read_table(spark, f"{data_dir}/odd", "nwp_cells")
+    out = fc.normalize_fields(cells)
+    assert out.columns == ["model", "init_time", "step_hours", "valid_time", "member", "variable",
+                           "pressure_hpa", "cell", "value"]
+    kept = fc.filter_level_types(cells)
+    assert out.count() == kept.count()
+    assert out.where(F.col("valid_time") != F.col("init_time") + F.make_dt_interval(F.lit(0), F.col("step_hours"))).count() == 0
+    assert out.where(F.isnan("value")).count() == 0
+    assert out.where(F.col("variable") == "unknown_surface_instant").count() == 0
+    assert out.where(F.col("pressure_hpa").isNotNull() & F.col("variable").contains("_surface_")).count() == 0

@@ -102,3 +102,19 @@ def test_flatten_keeps_products_without_kept_attributes(spark):
         "sensing_end timestamp, published_at timestamp, entries array<string>")
     got = {r["product_id"]: dict(r["attrs"]) for r in sat.flatten_channel_attrs(images, products).collect()}
     assert got == {1: {"end_time": "2024-01-01 00:00:00"}, 2: {}, 3: {"IR_039_units": "K"}}
+
+
+def test_serialize_attrs_is_text_per_image(spark, data_dir):
+    import json
+
+    images = read_table(spark, f"{data_dir}/odd", "sat_images")
+    out = sat.serialize_attrs(images)
+    rows = out.collect()
+    assert len(rows) == images.select("product_id", "channel").distinct().count()
+    for r in rows:
+        attrs = dict(r["attrs"])
+        geometry = json.loads(attrs["geometry"])
+        assert set(geometry) == {"ny", "nx", "x_first", "y_first", "dx", "dy"}
+        assert "T" in attrs["end_time"]
+        for v in attrs.values():
+            assert v is None or v.lower() not in ("true", "false") or v in ("True", "False")
