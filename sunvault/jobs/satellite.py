@@ -160,7 +160,8 @@ def pixel_lonlat(spark: SparkSession, root: str) -> DataFrame:
 
 def resample_nearest(spark: SparkSession, root: str) -> DataFrame:
     """Each scan's HRV channel regridded onto its 3 km grid by nearest neighbour within 3 km."""
-    return sat.resample_nearest(_pixels(spark, root), "HRV", specs.NON_HRV_CHANNELS, 3000.0)
+    images = sat.distinct_images(_images(spark, root))
+    return sat.resample_nearest(images, "HRV", specs.NON_HRV_CHANNELS, 3000.0)
 
 
 def satellite_monthly_archive(spark: SparkSession, root: str) -> DataFrame:

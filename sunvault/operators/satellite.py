@@ -453,10 +453,12 @@ def serialize_attrs(images: DataFrame) -> DataFrame:
     )
 
 
-def resample_nearest(pixel_rows: DataFrame, source_channel: str, target_channels: tuple[str, ...],
+def resample_nearest(images: DataFrame, source_channel: str, target_channels: tuple[str, ...],
                      radius: float) -> DataFrame:
     """Nearest source pixel within ``radius`` metres for every target pixel position.
 
+    Only the channels each side needs are exploded: target positions from the
+    target channels' images, candidates from the source channel's image.
     Sources and targets are hashed into square buckets ``radius`` wide; a target
     looks only in its own and the eight neighbouring buckets, so the join is an
     equi-join on (product, bucket) and each target meets a bounded number of
@@ -464,11 +466,12 @@ def resample_nearest(pixel_rows: DataFrame, source_channel: str, target_channels
     """
     r = float(radius)
     targets = (
-        pixel_rows.where(F.col("channel").isin(*target_channels))
+        explode_grid(images.where(F.col("channel").isin(*target_channels)))
         .groupBy("product_id", "y", "x")
         .agg(F.max("x_geostationary").alias("tx"), F.max("y_geostationary").alias("ty"))
     )
-    sources = pixel_rows.where(F.col("channel") == source_channel).select(
+    source_images = valid_images(images.where(F.col("channel") == source_channel))
+    sources = explode_grid(source_images).select(
         "product_id",
         F.col("y").alias("sy"), F.col("x").alias("sx"),
         F.col("x_geostationary").alias("gx"), F.col("y_geostationary").alias("gy"),
@@ -492,7 +495,7 @@ def resample_nearest(pixel_rows: DataFrame, source_channel: str, target_channels
         .groupBy("product_id", "y", "x")
         .agg(F.min(F.struct(d2.alias("d2"), "sy", "sx", "value")).alias("best"))
     )
-    has_source = pixel_rows.where(F.col("channel") == source_channel).select("product_id").distinct()
+    has_source = source_images.select("product_id").distinct()
     return (
         targets.join(has_source, "product_id", "left_semi")
         .join(matches, ["product_id", "y", "x"], "left")
