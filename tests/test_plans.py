@@ -16,9 +16,10 @@ def test_owner_readings_broadcasts_the_system_list(spark, data_dir):
 
 def test_run_filters_reach_the_scan(spark, data_dir):
     text = plan_text(forecast.merge_variables(spark, f"{data_dir}/sf0.01"))
-    assert "PushedFilters: [IsNotNull(model), IsNotNull(init_time), IsNotNull(level_type)" in text or (
-        "EqualTo(model,gfs)" in text
-    )
+    pushed = text.split("PushedFilters: [")[1].split(", ReadSchema")[0]
+    assert "EqualTo(model,gfs)" in pushed and "EqualTo(init_" in pushed
+    read = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert "member" not in read and "step_type" not in read
 
 
 def test_pixel_jobs_read_only_needed_columns(spark, data_dir):
