@@ -89,5 +89,6 @@ def ceil_to_period(ts: str | Column, period_mins: str | Column) -> Column:
 
 
 def minutes(n: str | Column | int) -> Column:
+    """An interval of ``n`` minutes."""
     n = F.lit(n) if isinstance(n, int) else _col(n)
     return F.make_dt_interval(F.lit(0), F.lit(0), n)

@@ -75,6 +75,7 @@ def prepared_owner_readings(
 
 
 def in_window(ts: str | Column, start: datetime, end: datetime) -> Column:
+    """True when ``ts`` lies in the half-open window ``[start, end)``."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return (c >= F.lit(start)) & (c < F.lit(end))
 

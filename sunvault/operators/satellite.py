@@ -154,6 +154,7 @@ def image_rejects(images: DataFrame) -> DataFrame:
 
 
 def valid_images(images: DataFrame) -> DataFrame:
+    """Images whose pixel array holds exactly ``ny * nx`` values."""
     return images.where(F.size("pixels") == F.col("ny") * F.col("nx"))
 
 
@@ -257,14 +258,17 @@ def in_roi(x_col: str = "x_geostationary", y_col: str = "y_geostationary") -> Co
 
 
 def select_roi(pixel_rows: DataFrame) -> DataFrame:
+    """Pixel rows inside the validation region, bounds inclusive."""
     return pixel_rows.where(in_roi())
 
 
 def rescale_channels(pixel_rows: DataFrame) -> DataFrame:
+    """Pixel rows rescaled to [0, 1] with their channel's bounds (see :func:`pixels.rescale`)."""
     return pixel_rows.withColumn("value", pixels.rescale("channel", "value"))
 
 
 def quantize_half(pixel_rows: DataFrame) -> DataFrame:
+    """Pixel rows rounded to the nearest binary16 value (see :func:`pixels.quantize_half`)."""
     return pixel_rows.withColumn("value", pixels.quantize_half("value"))
 
 

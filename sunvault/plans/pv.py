@@ -19,19 +19,23 @@ WINDOW_COLUMNS = ["ss_id", "date", "generation_wh", "datetime_GMT"]
 
 
 def monthly_dataset(period_mins: int) -> str:
+    """Name of the monthly reading archive of one feed period."""
     return f"passiv_{period_mins}min_monthly"
 
 
 def yearly_dataset(period_mins: int) -> str:
+    """Name of the yearly reading archive of one feed period."""
     return f"passiv_{period_mins}min_yearly"
 
 
 def month_window(year: int, month: int) -> tuple[datetime, datetime]:
+    """The monthly window ``[1st 12:00, next 1st 12:00)`` UTC of a calendar month."""
     start = datetime(year, month, 1, specs.PV_MONTH_OFFSET_HOURS, tzinfo=timezone.utc)
     return start, start + relativedelta(months=1)
 
 
 def month_window_path(period_mins: int, start: datetime) -> str:
+    """Archive path of the monthly window starting at ``start``."""
     return paths.window_path(monthly_dataset(period_mins), start, start + relativedelta(months=1))
 
 

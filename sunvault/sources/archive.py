@@ -112,6 +112,7 @@ def write_window(df: DataFrame, root: str, path: str, window_start, schema: str,
 
 
 def new_batch_id() -> str:
+    """A unique id for one append batch."""
     return uuid.uuid4().hex
 
 

@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of raw table ``name`` in data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
