@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunvault.llm import mixing, quality, sharding
+from sunvault.llm import chat, language, leaks, mixing, quality, repeats, sharding, tokens
 from sunvault.llm.text import utf8_size, words
 from sunvault.session import work_dir
 from sunvault.sources.tables import read_table
@@ -43,3 +45,51 @@ def rate_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "mean_word_chars", "symbols_per_word", "stop_words", "dup_line_ratio",
     )
+
+
+def count_tokens(spark: SparkSession, root: str, vocabulary: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of ``limit``.
+
+    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, root, "documents")
+    counted = docs.select(
+        "doc_id", utf8_size(F.col("text")).alias("n_bytes"), tokens.token_count(spark, F.col("text"), vocabulary).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and describe each one as read back from the formatted text."""
+    return chat.read_back(chat.format_conversations(turns))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit_on(docs.filter(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language.identify(docs, model).alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with where and how closely: a row for each pair."""
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    hit = F.explode(leaks.find_leaks(docs, items)).alias("hit")
+    return docs.select("doc_id", hit).select("doc_id", "hit.*")
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur before."""
+    work_dir(spark)
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
