@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunvault.llm import chat, language, leaks, mixing, quality, repeats, sharding, tokens
+from sunvault.llm import chat, language, leaks, mixing, neardup, quality, repeats, sharding, surrogates, tokens
 from sunvault.llm.text import utf8_size, words
 from sunvault.session import work_dir
 from sunvault.sources.tables import read_table
@@ -93,3 +93,16 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document, and whether it is the one to keep."""
+    work_dir(spark)
+    grouped = neardup.near_duplicates(read_table(spark, root, "documents"))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def replace_personal_data(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
+    """Every document's text with personal data replaced, and how many entities were."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
