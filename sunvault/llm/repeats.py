@@ -111,7 +111,7 @@ def settle(key: np.ndarray, span: np.ndarray, doc: np.ndarray, part: np.ndarray,
     """Settle what one batch can: returns the key to deal each row by, and its state.
 
     A row equal to an earlier one of the batch is SEEN.  Of a key's different rows ``group`` stay NEW and meet those of
-    other batches; any more are OPEN.  Settled rows are dealt by a key of their own, so that no group grows with
+    other batches; any more are OPEN.  Settled rows are dealt by a key of their document, so that no group grows with
     the number of copies.
     """
     order = np.lexsort((part, doc, span, key))
@@ -124,7 +124,7 @@ def settle(key: np.ndarray, span: np.ndarray, doc: np.ndarray, part: np.ndarray,
     nth -= np.repeat(nth[head], np.diff(np.append(np.flatnonzero(head), len(k))))
     state = np.empty(len(k), np.int64)
     state[order] = np.where(~fresh, SEEN, np.where(nth >= group, OPEN, NEW))
-    own = (doc * np.int64(0x9E3779B97F4A7C1 | 1) + part * np.int64(0x2545F4914F6CDD1D)) | np.int64(1)
+    own = doc * np.int64(0x1E3779B97F4A7C15) ^ np.int64(0x2545F4914F6CDD1D)
     return np.where(state == NEW, key, own), state
 
 
