@@ -31,13 +31,13 @@ def channel_bound(channel: str | Column, which: int) -> Column:
 def rescale(channel: str | Column, v: str | Column) -> Column:
     """``(v - min) / (max - min)`` with the channel's bounds, clipped to [0, 1], as float.
 
-    Computed in double.  A null stays null; it is never clipped (``least`` and
+    Computed in double.  A null, or a channel without bounds, gives null; it is never clipped (``least`` and
     ``greatest`` would turn it into a bound).
     """
     x = nan_to_null(v)
     lo, hi = channel_bound(channel, 0), channel_bound(channel, 1)
     scaled = (x - lo) / (hi - lo)
-    return F.when(x.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))).cast("float")
+    return F.when(scaled.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))).cast("float")
 
 
 def quantize_half(v: str | Column) -> Column:

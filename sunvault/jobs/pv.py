@@ -210,12 +210,8 @@ def union_chunks(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     responses = read_table(spark, root, "api_responses")
     ok = pv.triage_responses(responses).where(F.col("outcome") == "ok")
-    lines, header = pv._csv_layout(F.col("body"))
-    has_flag = F.array_contains(header, "flag")
-    with_flag, _ = pv.parse_csv_bodies(ok.where(has_flag), optional=("flag",))
-    without_flag, _ = pv.parse_csv_bodies(ok.where(~has_flag))
-    stacked = pv.union_chunks([pv.typed_readings(with_flag), pv.typed_readings(without_flag)])
-    return stacked.select("request_id", "line_number", "ss_id", "date", "generation_wh", "flag")
+    rows, _ = pv.parse_csv_bodies(ok, optional=("flag",))
+    return pv.typed_readings(rows).select("request_id", "line_number", "ss_id", "date", "generation_wh", "flag")
 
 
 

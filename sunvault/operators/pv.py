@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from sunvault import specs
 from sunvault.functions import timeops
-from sunvault.session import broadcast_if_small
-
-# A system listing larger than this is joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_SYSTEMS = 2_000_000
 
 
 def select_owner_systems(systems: DataFrame, owner: str = specs.PV_OWNER) -> DataFrame:
@@ -25,10 +21,10 @@ def owner_readings(readings: DataFrame, systems: DataFrame, owner: str = specs.P
 
     A left semi join never multiplies rows, so duplicated listings need no
     de-duplication (and no shuffle) first.  The system list is a dimension
-    table; it is broadcast when its size allows.
+    table; Spark broadcasts it up to ``spark.sql.autoBroadcastJoinThreshold``.
     """
     owned = select_owner_systems(systems, owner).select("ss_id")
-    return readings.join(broadcast_if_small(owned, MAX_BROADCAST_SYSTEMS), "ss_id", "left_semi")
+    return readings.join(owned, "ss_id", "left_semi")
 
 
 def localize_utc(readings: DataFrame, date_col: str = "date") -> DataFrame:
@@ -84,12 +80,11 @@ def reuse_or_fetch(existing: DataFrame, incoming: DataFrame, window_col: str = "
     """Merge new rows into an archive where a stored window wins whole.
 
     Only windows with no stored row take incoming rows.  The stored windows are
-    one row per window (bounded by the calendar), so adaptive execution
-    broadcasts them from their measured size; a shuffle on the window key alone
-    would put a whole month in one task.
+    one row per window (bounded by the calendar), so they are broadcast; a shuffle
+    on the window key alone would put a whole month in one task.
     """
     stored = existing.select(window_col).distinct()
-    fresh = incoming.join(stored, window_col, "left_anti")
+    fresh = incoming.join(F.broadcast(stored), window_col, "left_anti")
     return existing.withColumn("source", F.lit("existing")).unionByName(
         fresh.withColumn("source", F.lit("incoming"))
     )
@@ -112,7 +107,7 @@ def _csv_layout(body: Column) -> tuple[Column, Column]:
         F.transform(F.split(body, "\n"), lambda ln: F.regexp_replace(ln, "\r$", "")),
         lambda ln: ln != "",
     )
-    header = F.split(F.element_at(lines, 1), ",", -1)
+    header = F.split(F.try_element_at(lines, F.lit(1)), ",", -1)
     return lines, header
 
 

@@ -179,4 +179,4 @@ def nwp_monthly_archive(cells: DataFrame, root: str, model: str, month_start: da
         .option("compression", archive.ARCHIVE_CODEC)
         .parquet(f"{root}/{path}")
     )
-    return archive.read_window(spark, root, path, MONTH_SCHEMA)
+    return archive.read_or_empty(spark, f"{root}/{path}", MONTH_SCHEMA)

@@ -85,7 +85,7 @@ def pv_monthly_archive(
         pv.in_window("datetime_GMT", start, end)
     )
     report = archive.write_window(rows, root, path, start, WINDOW_SCHEMA)
-    stored = archive.read_window(spark, root, path, WINDOW_SCHEMA)
+    stored = archive.read_or_empty(spark, f"{root}/{path}", WINDOW_SCHEMA)
     return WindowResult(stored, report, rejects)
 
 

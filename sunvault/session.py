@@ -1,12 +1,11 @@
-"""Session helpers: time zone, shared work folders and size-checked broadcasts."""
+"""Session helpers: time zone and shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -40,21 +39,3 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a stored dimension table only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is meant for tables
-    read straight from storage.  Beyond the bound the plain DataFrame is
-    returned and the join falls back to a shuffle join.
-
-    Small sides derived inside a plan (distinct axes, windows, per-image bounds)
-    are not counted up front, which would compute them twice: they are left to
-    adaptive query execution, which measures the shuffled side at runtime,
-    broadcasts it below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and
-    otherwise splits skewed partitions of the large side.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -35,7 +35,9 @@ def _missing(err: AnalysisException) -> bool:
 
 
 def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataFrame | None:
-    """Rows of one stored window, or None when the window was never written.
+    """Rows of one stored window, or None when the window was never written or holds no row.
+
+    A window first built before its data arrived is empty; it must be built again.
 
     A window counts as stored only when its folder holds the ``_SUCCESS``
     marker that Spark's output committer writes at job commit, so a folder left
@@ -44,7 +46,8 @@ def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataF
     """
     try:
         spark.read.text(f"{root}/{path}/_SUCCESS")
-        return spark.read.schema(schema).parquet(f"{root}/{path}")
+        stored = spark.read.schema(schema).parquet(f"{root}/{path}")
+        return None if stored.isEmpty() else stored
     except AnalysisException as err:
         if _missing(err):
             return None
@@ -56,15 +59,12 @@ def write_windows(
     root: str,
     window_col: str = "window_start",
     path_col: str = "path",
-    skip_stored: bool = False,
-    schema: str | None = None,
 ) -> list[Row]:
     """Write every window of ``df`` to ``{root}/{path}``; report rows and path per window.
 
     The rows are first staged once as a table partitioned by path in the shared
     work folder, so each window's write reads only its own partition.  Writing a
-    window again overwrites exactly its folder.  With ``skip_stored`` a window
-    that already exists is left untouched and not reported.
+    window again overwrites exactly its folder.
     """
     spark = df.sparkSession
     staging = fresh_dir(spark, "staged-windows")
@@ -80,10 +80,8 @@ def write_windows(
     )
     data_cols = [c for c in df.columns if c not in (window_col, path_col)]
 
-    def write_one(w: Row) -> Row | None:
+    def write_one(w: Row) -> Row:
         target = f"{root}/{w[path_col]}"
-        if skip_stored and schema and read_window(spark, root, w[path_col], schema) is not None:
-            return None
         (
             staged.where(F.col(key) == w[key])
             .select(*data_cols)
@@ -94,8 +92,7 @@ def write_windows(
         return Row(**{window_col: w[window_col], "path": w[path_col], "row_count": w["row_count"]})
 
     with ThreadPoolExecutor(max_workers=WINDOW_WRITE_THREADS) as pool:
-        written = [r for r in pool.map(write_one, sorted(windows, key=lambda r: r[key])) if r]
-    return written
+        return list(pool.map(write_one, sorted(windows, key=lambda r: r[key])))
 
 
 def write_window(df: DataFrame, root: str, path: str, window_start, schema: str,

@@ -52,17 +52,3 @@ def test_archive_reads_prune_partitions(spark, data_dir):
     filters = text.split("PartitionFilters: [")[1].split("]")[0]
     assert "model" in filters and "init_date" in filters and "run_hour" in filters
     assert one_run.count() == one_run.where(F.col("init_time") == "2024-01-01 06:00:00").count() > 0
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from pyspark.sql import functions as F
-
-    from sunvault.session import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    with_hint = big.join(broadcast_if_small(small, 100), "k")
-    without_hint = big.join(broadcast_if_small(big.select((F.col("k") * 2).alias("k")), 100), "k")
-    assert "ResolvedHint (strategy=broadcast)" in with_hint._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in without_hint._jdf.queryExecution().analyzed().toString()
-    assert with_hint.count() == 10 and without_hint.count() == 500
