@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunvault.operators import forecast as fc
+from sunvault.operators import messages
 from sunvault.plans import forecast as plans
 from sunvault.session import ensure_utc, fresh_dir
 from sunvault.sources.tables import read_table
@@ -143,3 +144,26 @@ def nwp_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
     return plans.nwp_monthly_archive(
         cells, fresh_dir(spark, "nwp-archive"), "gfs", datetime(2024, 1, 1, tzinfo=UTC)
     )
+
+
+def _messages(spark: SparkSession, root: str, model: str) -> DataFrame:
+    ensure_utc(spark)
+    return messages.named_messages(read_table(spark, root, "decoded_fields").where(F.col("model") == model))
+
+
+def regional_forecast_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every month of the GFS forecasts, archived for the United Kingdom, India and western Europe."""
+    return plans.regional_archive(_messages(spark, root, "gfs"), fresh_dir(spark, "regions")).select(
+        "area", "month_start", "init_time", "step_hours", "variable", "pressure_hpa", "latitude", "longitude", "value"
+    )
+
+
+def site_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Surface forecasts of every ICON-EU run at the grid point nearest to each solar system."""
+    found = messages.site_forecasts(_messages(spark, root, "icon_eu"), read_table(spark, root, "pv_systems"))
+    return found.drop("model").withColumn("value", F.col("value").cast("float"))
+
+
+def pack_grid_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """ICON-EU fields packed into dense blocks of 37 steps, 21 rows and 18 columns."""
+    return messages.pack_grid_tiles(_messages(spark, root, "icon_eu")).drop("model")

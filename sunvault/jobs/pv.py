@@ -214,6 +214,17 @@ def union_chunks(spark: SparkSession, root: str) -> DataFrame:
     return pv.typed_readings(rows).select("request_id", "line_number", "ss_id", "date", "generation_wh", "flag")
 
 
+def feed_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Feed requests to repeat because no usable answer has arrived."""
+    ensure_utc(spark)
+    return pv.refetch_plan(read_table(spark, root, "api_responses"))
+
+
+def stale_archive_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly windows stored before 10 February 2024 that readings fetched since then add to or correct."""
+    readings, systems = _inputs(spark, root)
+    return pv.stale_windows(readings, systems, datetime(2024, 2, 10, tzinfo=UTC))
+
 
 def project_osgb(spark: SparkSession, root: str) -> DataFrame:
     """Solar system positions on the British National Grid (easting, northing in metres)."""

@@ -111,6 +111,21 @@ def _csv_layout(body: Column) -> tuple[Column, Column]:
     return lines, header
 
 
+def _csv_problem(lines: Column, header: Column, fields: tuple[str, ...]) -> Column:
+    """Why a body can't be parsed; null if it can."""
+    missing_field = F.lit(False)
+    for name in fields:
+        missing_field = missing_field | ~F.array_contains(header, name)
+    data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+    ragged = F.exists(data, lambda ln: F.size(F.split(ln, ",", -1)) != F.size(header))
+    return (
+        F.when(lines.isNull(), "no_body")
+        .when(F.size(lines) == 0, "no_header")
+        .when(missing_field, "missing_column")
+        .when(ragged, "field_count")
+    )
+
+
 def parse_csv_bodies(
     responses: DataFrame, fields: tuple[str, ...] = ("ss_id", "date", "generation_wh"),
     optional: tuple[str, ...] = (),
@@ -124,19 +139,10 @@ def parse_csv_bodies(
     over all tasks without a shuffle.
     """
     lines, header = _csv_layout(F.col("body"))
-    n = F.size(header)
     data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    missing_field = F.lit(False)
-    for name in fields:
-        missing_field = missing_field | ~F.array_contains(header, name)
-    ragged = F.exists(data, lambda ln: F.size(F.split(ln, ",", -1)) != n)
     body = responses.select(
         "request_id",
-        F.when(F.col("body").isNull(), "no_body")
-        .when(F.size(lines) == 0, "no_header")
-        .when(missing_field, "missing_column")
-        .when(ragged, "field_count")
-        .alias("reason"),
+        _csv_problem(lines, header, fields).alias("reason"),
         header.alias("_header"),
         data.alias("_data"),
     )
@@ -178,6 +184,55 @@ def union_chunks(chunks: list[DataFrame]) -> DataFrame:
     return out
 
 
+def refetch_plan(responses: DataFrame) -> DataFrame:
+    """Feed requests without any usable answer, with their endpoint, number of tries and outcomes.
+
+    A request is a period and its time range.  An answer is usable if it is free of errors and its body parses; a header
+    alone will do.  Requests of unsupported periods are left out.
+    """
+    known = triage_responses(responses.where(F.col("period_mins").isin(*specs.FEED_ENDPOINTS)))
+    lines, header = _csv_layout(F.col("body"))
+    problem = _csv_problem(lines, header, ("ss_id", "date", "generation_wh"))
+    outcome = F.when((F.col("outcome") == "ok") & problem.isNotNull(), "unparsable").otherwise(F.col("outcome"))
+    request = ["period_mins", "start_at", "end_at"]
+    tried = known.select(*request, outcome.alias("outcome")).groupBy(*request).agg(
+        F.count(F.lit(1)).alias("tries"),
+        F.sort_array(F.collect_set("outcome")).alias("outcomes"),
+    )
+    endpoint = F.lit(None).cast("string")
+    for period, path in specs.FEED_ENDPOINTS.items():
+        endpoint = F.when(F.col("period_mins") == period, path).otherwise(endpoint)
+    return tried.where(~F.array_contains("outcomes", "ok")).select(*request, endpoint.alias("endpoint"), "tries", "outcomes")
+
+
+def stale_windows(readings: DataFrame, systems: DataFrame, stored_before: datetime, owner: str = specs.PV_OWNER) -> DataFrame:
+    """Stored monthly windows of both feeds that later rows add to or correct.
+
+    Rows fetched before ``stored_before`` are in the archive.  ``added`` counts readings that only later rows have,
+    ``changed`` those to which later rows give a value the archive lacks; NaN and null are one value.  Values are reduced to one
+    row each before they meet, so a reading sent many times is no burden.
+    """
+    rows = owner_readings(readings.where(F.col("period_mins").isin(*specs.PV_PERIODS)), systems, owner).select(
+        "period_mins",
+        "ss_id",
+        timeops.parse_naive_utc("date").alias("datetime_GMT"),
+        F.nanvl("generation_wh", F.lit(None).cast("double")).alias("value"),
+        (F.col("fetched_at") < F.lit(stored_before)).alias("stored"),
+    ).where(F.col("datetime_GMT").isNotNull())
+    reading = ["period_mins", "ss_id", "datetime_GMT"]
+    values = rows.groupBy(*reading, "value").agg(F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("new"))
+    each = values.groupBy(*reading).agg(
+        F.bool_or("stored").alias("stored"),
+        F.bool_or("new").alias("new"),
+        F.bool_or(F.col("new") & ~F.col("stored")).alias("revised"),
+    )
+    return each.groupBy("period_mins", timeops.month_start("datetime_GMT").alias("window_start")).agg(
+        F.bool_or("stored").alias("_stored"),
+        F.count_if(F.col("new") & ~F.col("stored")).alias("added"),
+        F.count_if(F.col("stored") & F.col("revised")).alias("changed"),
+    ).where("_stored and (added > 0 or changed > 0)").drop("_stored")
+
+
 def request_windows(ranges: DataFrame, now: datetime) -> DataFrame:
     """Feed request ticks for ranges ``(period_mins, window_start, window_end)``.
 

@@ -16,8 +16,10 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sunvault.functions import paths
+from sunvault import specs
+from sunvault.functions import paths, timeops
 from sunvault.operators import forecast as fc
+from sunvault.operators import messages
 from sunvault.sources import archive
 
 RUN_SCHEMA = (
@@ -32,6 +34,10 @@ MONTH_SCHEMA = (
     "month_start timestamp, init_time timestamp, step_hours int, variable string, "
     "pressure_hpa int, cell bigint, value double"
 )
+REGION_SCHEMA = (
+    "month_start timestamp, init_time timestamp, step_hours int, variable string, pressure_hpa int, "
+    "latitude double, longitude double, value float, area string, month string"
+)
 
 
 def ordered_pressure_run(cells: DataFrame) -> DataFrame:
@@ -180,3 +186,27 @@ def nwp_monthly_archive(cells: DataFrame, root: str, model: str, month_start: da
         .parquet(f"{root}/{path}")
     )
     return archive.read_or_empty(spark, f"{root}/{path}", MONTH_SCHEMA)
+
+
+def regional_archive(decoded: DataFrame, root: str, areas: dict[str, tuple[float, float, float, float]] = specs.FORECAST_AREAS) -> DataFrame:
+    """Merged points of named messages, archived as one window per area and calendar month of the run.
+
+    Stored windows stay as they are; a window without points is not stored.  Returns the whole archive.
+    """
+    spark = decoded.sparkSession
+    held = archive.read_or_empty(spark, root, REGION_SCHEMA).select("area", "month").distinct().collect()
+    stored = spark.createDataFrame(held, "area string, month string")
+    rows = messages.in_areas(messages.merged_points(decoded).where("not conflict"), areas).select(
+        "area", F.date_format("init_time", "yyyy-MM").alias("month"), timeops.calendar_month("init_time").alias("month_start"),
+        "init_time", "step_hours", "variable", "pressure_hpa", "latitude", "longitude", F.col("value").cast("float").alias("value"),
+    )
+    (
+        rows.join(F.broadcast(stored), ["area", "month"], "left_anti")
+        .repartitionByRange("area", "month", "init_time", "step_hours", "variable", "latitude")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", archive.ARCHIVE_CODEC)
+        .partitionBy("area", "month")
+        .parquet(root)
+    )
+    return archive.read_or_empty(spark, root, REGION_SCHEMA)

@@ -25,6 +25,12 @@ SCHEMAS = {
     "level_type string, level int, variable string, step_type string, cell bigint, "
     "value double",
     "grid_cells": "cell bigint, latitude double, longitude double",
+    "decoded_fields": "message_id bigint, model string, file_variable string, short_name string, "
+    "step_type string, level_type string, level int, time timestamp, step_hours int, "
+    "valid_time timestamp, ny int, nx int, lat_first double, lon_first double, dlat double, "
+    "dlon double, values array<float>",
+    "provider_files": "target string, dataset string, source_url string, content_length bigint, "
+    "replies array<struct<status int, body binary>>",
     "landed_files": "path string, size_bytes bigint, modified_at timestamp, content binary",
 }
 

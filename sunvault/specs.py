@@ -26,6 +26,9 @@ FEED_ERRORS = (
     ("Missing api key", "missing_api_key"),
 )
 
+# Path of the reading feed per period in minutes.
+FEED_ENDPOINTS = {5: "rawdata/api/v4/reading_integrated_5mins", 30: "rawdata/api/v4/reading_integrated"}
+
 # --- Satellite -----------------------------------------------------------------------
 
 # Non-HRV SEVIRI channels in declared order, and the rescaling bounds (min, max) of every channel.
@@ -118,6 +121,40 @@ ICON_EU_STEPS = list(range(0, 79))
 ICON_BASE_URL = "https://opendata.dwd.de/weather/nwp/icon-eu/grib"
 ICON_EU_FILE_PREFIX = "icon-eu_europe_regular-lat-lon"
 
+# ICON global: single-level variables, pressure-level variables and levels, invariant cell coordinates, steps 0-72.
+ICON_GLOBAL_SINGLE_LEVEL = (
+    "alb_rad", "alhfl_s", "ashfl_s", "asob_s", "asob_t", "aswdifd_s", "aswdifu_s", "aswdir_s",
+    "athb_s", "athb_t", "aumfl_s", "avmfl_s", "cape_con", "cape_ml", "clch", "clcl", "clcm",
+    "clct", "clct_mod", "cldepth", "c_t_lk", "freshsnw", "fr_ice", "h_snow", "h_ice", "h_ml_lk",
+    "hbas_con", "htop_con", "htop_dc", "hzerocl", "pmsl", "ps", "qv_2m", "qv_s", "rain_con",
+    "rain_gsp", "relhum_2m", "rho_snow", "runoff_g", "runoff_s", "snow_con", "snow_gsp", "snowlmt",
+    "synmsg_bt_cl_ir10.8", "t_2m", "t_g", "t_snow", "t_ice", "t_s", "tch", "tcm", "td_2m",
+    "tmax_2m", "tmin_2m", "tot_prec", "tqc", "tqi", "tqr", "tqs", "tqv", "u_10m", "v_10m",
+    "vmax_10m", "w_snow", "w_so", "ww", "z0",
+)
+ICON_GLOBAL_PRESSURE_VARIABLES = ("fi", "relhum", "t", "u", "v")
+ICON_GLOBAL_PRESSURE_LEVELS = (1000, 950, 925, 900, 850, 800, 700, 600, 500, 400, 300, 250, 200, 150, 100, 70, 50, 30)
+ICON_GLOBAL_INVARIANT = ("clat", "clon")
+ICON_GLOBAL_STEPS = list(range(0, 73))
+ICON_GLOBAL_FILE_PREFIX = "icon_global_icosahedral"
+
+# Areas archived from global forecasts (min_lon, min_lat, max_lon, max_lat), bounds inclusive.
+FORECAST_AREAS = {
+    "uk": (-16.0, 45.0, 10.0, 62.0),
+    "india": (67.0, 6.0, 98.0, 37.0),
+    "west-europe": (-12.0, 35.0, 16.0, 60.0),
+}
+
+# Archives with their window grain and how many of the latest windows may still be absent.
+ARCHIVES = {
+    "rss": ("month", 0),
+    "odegree": ("month", 0),
+    "iodc": ("month", 0),
+    "gfs": ("month", 1),
+    "ecmwf_ens": ("month", 3),
+    "cams": ("week", 2),
+}
+
 # CAMS Europe air-quality variables requested every week (18).
 CAMS_VARIABLES = (
     "alder_pollen", "ammonia", "birch_pollen", "carbon_monoxide", "dust", "grass_pollen",

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "pv_systems", "pv_readings", "api_responses", "sat_products", "sat_images",
-    "nwp_cells", "grid_cells", "landed_files",
+    "nwp_cells", "grid_cells", "landed_files", "decoded_fields", "provider_files",
 ]
 
 
