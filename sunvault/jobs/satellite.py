@@ -91,7 +91,7 @@ def stack_channels(spark: SparkSession, root: str) -> DataFrame:
 
 def select_channels(spark: SparkSession, root: str) -> DataFrame:
     """The non-HRV band set in declared order; an absent channel gives null pixels."""
-    dense = sat.dense_channels(_pixels(spark, root), specs.NON_HRV_CHANNELS, ["product_id"])
+    dense = sat.dense_channels(sat.distinct_images(_images(spark, root)), specs.NON_HRV_CHANNELS)
     return dense.select("product_id", "channel", "channel_index", "y", "x", "value")
 
 
@@ -132,7 +132,10 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def satellite_month_report(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue coverage and image quality per satellite and month, January to March 2024."""
     coverage = sat.scan_coverage(_products(spark, root), REPORT_MONTHS)
-    quality = sat.quality_summary(sat.image_null_fraction(sat.distinct_images(_images(spark, root))))
+    # A scan time is the end rounded to five minutes, so images just outside the months may count.
+    margin = F.make_dt_interval(F.lit(1))
+    months = F.col("end_time").between(F.lit(REPORT_MONTHS[0]) - margin, F.lit(REPORT_MONTHS[-1]) + F.make_dt_interval(F.lit(32)))
+    quality = sat.quality_summary(sat.image_null_fraction(sat.distinct_images(_images(spark, root).where(months))))
     return (
         coverage.join(quality, ["satellite", "month_start"], "left")
         .withColumn("images", F.coalesce("images", F.lit(0)).cast("long"))

@@ -128,17 +128,14 @@ IMAGE_COLUMNS = [
 def distinct_images(images: DataFrame) -> DataFrame:
     """One row per (product, channel), hash-partitioned by product.
 
-    Repeated rows are exact copies, so they are removed with a hash aggregate
-    over the image columns (partial aggregation drops copies before the
-    shuffle; the attribute map, which cannot be hashed, is left out, see
-    :func:`image_attributes`).  The images are then partitioned by product, so
-    every later step keyed by product (exploding pixels, aligning a scan's
-    channels, per-image statistics) runs without moving pixel rows again:
-    arrays cost 4 bytes a pixel to shuffle, exploded pixel rows many times more.
+    Repeated rows are exact copies, so the two keys tell them apart and no pixel
+    array is hashed or compared.  Arrays are shuffled once, to their product;
+    removing copies and every later step keyed by product (exploding pixels,
+    aligning a scan's channels, per-image statistics) then runs in place.
     A product holds at most one image per channel after this, so no partition
     key is hot.
     """
-    return images.select(*IMAGE_COLUMNS).distinct().repartition("product_id")
+    return images.select(*IMAGE_COLUMNS).repartition("product_id").dropDuplicates(["product_id", "channel"])
 
 
 def image_attributes(images: DataFrame) -> DataFrame:
@@ -313,24 +310,34 @@ def quality_summary(fractions: DataFrame, limit: float = specs.NULL_FRACTION_LIM
     )
 
 
-def dense_channels(pixel_rows: DataFrame, channels: tuple[str, ...], keys: list[str],
-                   coords: bool = False) -> DataFrame:
-    """One row per key, pixel position and declared channel; absent channels give null.
+def dense_channels(images: DataFrame, channels: tuple[str, ...]) -> DataFrame:
+    """One row per scan, pixel position and declared channel; absent channels give null.
 
-    The per-channel values of a position meet in one aggregation row (a group
-    never holds more than one row per channel), then fan out again in declared
-    order with ``channel_index``.
+    The image rows of a scan's channels meet in one group, which holds at most one
+    strip of pixels per channel; each group then explodes once.  Positions reach as
+    far as the widest of these strips, whose geometry places them.
     """
-    aggs = [F.max(F.when(F.col("channel") == c, F.col("value"))).alias(f"_c{i}") for i, c in enumerate(channels)]
-    if coords:
-        aggs += [F.max("x_geostationary").alias("x_geostationary"), F.max("y_geostationary").alias("y_geostationary")]
-    wide = pixel_rows.where(F.col("channel").isin(*channels)).groupBy(*keys, "y", "x").agg(*aggs)
+    strips = valid_images(images.where(F.col("channel").isin(*channels))).select(
+        "product_id", "channel", "nx", "x_first", "y_first", "dx", "dy", "pixels",
+        F.explode(F.sequence(F.lit(0), F.col("ny") - 1)).alias("y"),
+    ).where("nx > 0").select(
+        "product_id", "y",
+        F.struct("nx", "x_first", "dx", (F.col("y_first") + F.col("y") * F.col("dy")).alias("yg")).alias("_grid"),
+        F.struct("channel", F.slice("pixels", F.col("y") * F.col("nx") + 1, F.col("nx")).alias("strip")).alias("_s"),
+    )
+    rows = strips.groupBy("product_id", "y").agg(F.max("_grid").alias("_g"), F.map_from_entries(F.collect_list("_s")).alias("_m"))
+    cells = rows.select(
+        "product_id", "y", "_g", *[F.col("_m")[c].alias(f"_c{i}") for i, c in enumerate(channels)],
+    ).select("*", F.explode(F.sequence(F.lit(0), F.col("_g.nx") - 1)).alias("x"))
     long = F.array(*[
-        F.struct(F.lit(c).alias("channel"), F.lit(i).alias("channel_index"), F.col(f"_c{i}").alias("value"))
+        F.struct(F.lit(c).alias("channel"), F.lit(i).alias("channel_index"), F.get(f"_c{i}", F.col("x")).alias("value"))
         for i, c in enumerate(channels)
     ])
-    extra = ["x_geostationary", "y_geostationary"] if coords else []
-    return wide.select(*keys, "y", "x", *extra, F.inline(long))
+    return cells.select(
+        "product_id", "y", "x",
+        (F.col("_g.x_first") + F.col("x") * F.col("_g.dx")).alias("x_geostationary"), F.col("_g.yg").alias("y_geostationary"),
+        F.inline(long),
+    ).withColumn("value", pixels.nan_to_null("value"))
 
 
 def stack_channels(wide: DataFrame, channels: tuple[str, ...], keys: list[str]) -> DataFrame:
@@ -341,6 +348,18 @@ def stack_channels(wide: DataFrame, channels: tuple[str, ...], keys: list[str])
 GEOMETRY = ["satellite", "ny", "nx", "x_first", "y_first", "dx", "dy"]
 
 
+def geometry_cells(images: DataFrame) -> DataFrame:
+    """Every pixel position (``_gy``, ``_gx``) of each distinct image geometry.
+
+    There are few geometries but each may have millions of pixels, so their image rows are dealt out before
+    the columns are exploded.
+    """
+    rows = valid_images(images).select(*GEOMETRY).distinct().where("nx > 0 and ny > 0").select(
+        *GEOMETRY, F.explode(F.sequence(F.lit(0), F.col("ny") - 1)).alias("_gy")
+    )
+    return rows.repartition(*GEOMETRY, "_gy").select("*", F.explode(F.sequence(F.lit(0), F.col("nx") - 1)).alias("_gx"))
+
+
 def crop_bbox(images: DataFrame, area: str) -> DataFrame:
     """Crop each valid image to the smallest pixel rectangle covering a named lon/lat box.
 
@@ -358,13 +377,7 @@ def crop_bbox(images: DataFrame, area: str) -> DataFrame:
     if box is None:
         return explode_grid(valid)
     min_lon, min_lat, max_lon, max_lat = box
-    geometries = valid.select(*GEOMETRY).distinct()
-    grid = geometries.select(*GEOMETRY, F.explode(F.sequence(F.lit(0), F.col("ny") * F.col("nx") - 1)).alias("_k"))
-    grid = grid.select(
-        *GEOMETRY,
-        (F.col("_k") / F.col("nx")).cast("int").alias("_gy"),
-        (F.col("_k") % F.col("nx")).cast("int").alias("_gx"),
-    ).withColumns({
+    grid = geometry_cells(valid).withColumns({
         "_xg": F.col("x_first") + F.col("_gx") * F.col("dx"),
         "_yg": F.col("y_first") + F.col("_gy") * F.col("dy"),
     })
@@ -389,15 +402,10 @@ def pixel_lonlat(images: DataFrame) -> DataFrame:
     grid is generated once (not every image's pixels) before the centres are
     de-duplicated and located.
     """
-    geometries = valid_images(images).select(*GEOMETRY).distinct()
-    grid = geometries.select(
-        "satellite", "nx", "x_first", "y_first", "dx", "dy",
-        F.explode(F.sequence(F.lit(0), F.col("ny") * F.col("nx") - 1)).alias("_k"),
-    )
-    centres = grid.select(
+    centres = geometry_cells(images).select(
         "satellite",
-        (F.col("x_first") + (F.col("_k") % F.col("nx")).cast("int") * F.col("dx")).alias("x_geostationary"),
-        (F.col("y_first") + (F.col("_k") / F.col("nx")).cast("int") * F.col("dy")).alias("y_geostationary"),
+        (F.col("x_first") + F.col("_gx") * F.col("dx")).alias("x_geostationary"),
+        (F.col("y_first") + F.col("_gy") * F.col("dy")).alias("y_geostationary"),
     ).distinct()
     return geo.with_geos_lonlat(centres, "x_geostationary", "y_geostationary", geo.sub_longitude("satellite"))
 
@@ -457,51 +465,36 @@ def serialize_attrs(images: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_index(at: Column, grid: str, first: str, step: str, size: str) -> Column:
+    """Index on a regular axis whose coordinate is nearest to ``at``; of two as near, the smaller."""
+    first, step, last = F.col(f"{grid}.{first}"), F.col(f"{grid}.{step}"), F.col(f"{grid}.{size}") - 1
+    below = F.coalesce(F.floor(F.try_divide(at - first, step)), F.lit(0))
+    low = F.greatest(F.least(below, last), F.lit(0)).cast("int")
+    high = F.least(low + 1, last)
+    return F.when(F.abs(first + high * step - at) < F.abs(first + low * step - at), high).otherwise(low)
+
+
 def resample_nearest(images: DataFrame, source_channel: str, target_channels: tuple[str, ...],
                      radius: float) -> DataFrame:
     """Nearest source pixel within ``radius`` metres for every target pixel position.
 
-    Only the channels each side needs are exploded: target positions from the
-    target channels' images, candidates from the source channel's image.
-    Sources and targets are hashed into square buckets ``radius`` wide; a target
-    looks only in its own and the eight neighbouring buckets, so the join is an
-    equi-join on (product, bucket) and each target meets a bounded number of
-    candidates.  Ties go to the smaller source row, then column.
+    Both grids are regular, so the source row and column follow from a target's
+    coordinates; only image headers are joined, never pixels.  The target grid is the
+    largest of the product's target images.  Ties go to the smaller source row, then column.
     """
-    r = float(radius)
-    targets = (
-        explode_grid(images.where(F.col("channel").isin(*target_channels)))
-        .groupBy("product_id", "y", "x")
-        .agg(F.max("x_geostationary").alias("tx"), F.max("y_geostationary").alias("ty"))
-    )
-    source_images = valid_images(images.where(F.col("channel") == source_channel))
-    sources = explode_grid(source_images).select(
-        "product_id",
-        F.col("y").alias("sy"), F.col("x").alias("sx"),
-        F.col("x_geostationary").alias("gx"), F.col("y_geostationary").alias("gy"),
-        "value",
-        F.floor(F.col("x_geostationary") / r).alias("bx"),
-        F.floor(F.col("y_geostationary") / r).alias("by"),
-    )
-    offsets = F.array(*[F.struct(F.lit(i).alias("ox"), F.lit(j).alias("oy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    probes = targets.select(
-        "product_id", "y", "x", "tx", "ty", F.inline(offsets)
-    ).select(
-        "product_id", "y", "x", "tx", "ty",
-        (F.floor(F.col("tx") / r) + F.col("ox")).alias("bx"),
-        (F.floor(F.col("ty") / r) + F.col("oy")).alias("by"),
-    )
-    ddx, ddy = F.col("gx") - F.col("tx"), F.col("gy") - F.col("ty")
-    d2 = ddx * ddx + ddy * ddy
-    matches = (
-        probes.join(sources, ["product_id", "bx", "by"])
-        .where(d2 <= r * r)
-        .groupBy("product_id", "y", "x")
-        .agg(F.min(F.struct(d2.alias("d2"), "sy", "sx", "value")).alias("best"))
-    )
-    has_source = source_images.select("product_id").distinct()
-    return (
-        targets.join(has_source, "product_id", "left_semi")
-        .join(matches, ["product_id", "y", "x"], "left")
-        .select("product_id", "y", "x", F.col("best.value").alias("value"))
+    grid = F.struct("ny", "nx", "x_first", "y_first", "dx", "dy")
+    valid = valid_images(images).where("nx > 0 and ny > 0")
+    targets = valid.where(F.col("channel").isin(*target_channels)).groupBy("product_id").agg(F.max(grid).alias("t"))
+    sources = valid.where(F.col("channel") == source_channel).select("product_id", grid.alias("s"), "pixels")
+    rows = sources.join(targets, "product_id").select("*", F.explode(F.sequence(F.lit(0), F.col("t.ny") - 1)).alias("y"))
+    rows = rows.withColumn("ty", F.col("t.y_first") + F.col("y") * F.col("t.dy"))
+    rows = rows.withColumn("sy", _nearest_index(F.col("ty"), "s", "y_first", "dy", "ny")).select(
+        "product_id", "s", "t", "y", (F.col("s.y_first") + F.col("sy") * F.col("s.dy") - F.col("ty")).alias("off_y"),
+        F.slice("pixels", F.col("sy") * F.col("s.nx") + 1, F.col("s.nx")).alias("strip"),
     )
+    cells = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("t.nx") - 1)).alias("x"))
+    cells = cells.withColumn("tx", F.col("t.x_first") + F.col("x") * F.col("t.dx"))
+    cells = cells.withColumn("sx", _nearest_index(F.col("tx"), "s", "x_first", "dx", "nx"))
+    off_x = F.col("s.x_first") + F.col("sx") * F.col("s.dx") - F.col("tx")
+    near = off_x * off_x + F.col("off_y") * F.col("off_y") <= float(radius) ** 2
+    return cells.select("product_id", "y", "x", F.when(near, pixels.nan_to_null(F.get("strip", F.col("sx")))).alias("value"))
