@@ -109,7 +109,8 @@ def step_level_index(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 def assemble_runs(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged, uniquely named rows of every run with step and level positions.
 
-    Returns ``(rows, conflicts)``; conflicting keys are left out of ``rows``.
+    Returns ``(rows, conflicts)``; conflicting keys are left out of ``rows``.  The positions are
+    broadcast: a run has at most some hundred steps and levels, whatever its number of cells.
     """
     named = assembled_fields(cells)
     keys = [*RUN, "step_hours", "variable", "pressure_hpa", "cell"]
@@ -117,8 +118,8 @@ def assemble_runs(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     steps, levels = step_level_index(cells)
     rows = (
         merged.where(~F.col("conflict"))
-        .join(steps, [*RUN, "step_hours"], "left")
-        .join(levels, [*RUN, "pressure_hpa"], "left")
+        .join(F.broadcast(steps), [*RUN, "step_hours"], "left")
+        .join(F.broadcast(levels), [*RUN, "pressure_hpa"], "left")
         .select(*RUN, "step_hours", "step_index", "variable", "pressure_hpa", "level_index", "cell", "value")
     )
     conflicts = merged.where("conflict").select(*keys, "low", "high")

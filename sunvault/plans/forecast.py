@@ -175,7 +175,8 @@ def nwp_monthly_archive(cells: DataFrame, root: str, model: str, month_start: da
     month_cells = cells.where(
         (F.col("model") == model) & (F.col("init_time") >= F.lit(month_start)) & (F.col("init_time") < F.lit(end))
     )
-    rows, _ = fc.assemble_runs(month_cells)
+    keys = [*fc.RUN, "step_hours", "variable", "pressure_hpa", "cell"]
+    rows = fc.merge_values(fc.assembled_fields(month_cells), keys).where("not conflict")
     (
         rows.select(F.lit(month_start).alias("month_start"), "init_time", "step_hours", "variable",
                     "pressure_hpa", "cell", "value")

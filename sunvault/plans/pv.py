@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from dateutil.relativedelta import relativedelta
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,18 @@ def write_all_months(
     return archive.write_windows(owner_month_rows(readings, systems, period_mins, owner), root)
 
 
+def read_months(spark: SparkSession, root: str, period_mins: int) -> DataFrame:
+    """Rows of all stored monthly windows of one feed, with the start of their window."""
+    months = f"{root}/[0-9][0-9][0-9][0-9]/[0-9][0-9]/*_{period_mins}min.parquet"
+    try:
+        rows = spark.read.schema(WINDOW_SCHEMA).option("recursiveFileLookup", True).parquet(months)
+    except AnalysisException as err:
+        if not archive.is_missing(err):
+            raise
+        rows = spark.createDataFrame([], WINDOW_SCHEMA)
+    return rows.withColumn("month_start", timeops.month_start("datetime_GMT"))
+
+
 def pv_yearly_rollup(spark: SparkSession, root: str, period_mins: int, year: int) -> WindowResult:
     """Concatenate a year's stored monthly windows (no aggregation) into one yearly file.
 

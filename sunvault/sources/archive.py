@@ -30,7 +30,8 @@ WINDOW_WRITE_THREADS = 4
 ARCHIVE_CODEC = "zstd"
 
 
-def _missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
@@ -39,17 +40,17 @@ def read_window(spark: SparkSession, root: str, path: str, schema: str) -> DataF
 
     A window first built before its data arrived is empty; it must be built again.
 
-    A window counts as stored only when its folder holds the ``_SUCCESS``
-    marker that Spark's output committer writes at job commit, so a folder left
+    A window counts as stored only when its folder, or one that a stream added inside it, holds the
+    ``_SUCCESS`` marker that Spark's output committer writes at job commit, so a folder left
     by a writer that died half-way is treated as absent and written again.
     Only a missing path means "not stored"; any other read error is raised.
     """
     try:
-        spark.read.text(f"{root}/{path}/_SUCCESS")
-        stored = spark.read.schema(schema).parquet(f"{root}/{path}")
+        spark.read.text(f"{root}/{path}/{{_SUCCESS,*/_SUCCESS}}")
+        stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{root}/{path}")
         return None if stored.isEmpty() else stored
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing(err):
             return None
         raise
 
@@ -118,6 +119,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if _missing(err):
+        if is_missing(err):
             return spark.createDataFrame([], schema)
         raise

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sunvault.operators import landing
+from sunvault.sources.tables import SCHEMAS
 
 SCHEMA = "path string, size_bytes bigint, modified_at timestamp, content binary"
 
@@ -53,6 +54,21 @@ def test_fetch_files_retries_and_reports(spark):
     assert out["gfs/missing.grib2"]["error"]
 
 
+def test_first_whole_answer_lands(spark):
+    # Made-up answers: a lost connection, a cut body, then the file; and files that never arrive within two requests.
+    cut, whole = (200, bytearray(b"12")), (200, bytearray(b"1234"))
+    rows = [("late", "gfs", "u", 4, [(None, None), cut, whole]), ("never", "gfs", "u", 4, [(503, None), cut, (404, bytearray(b"gone"))]),
+            ("silent", "gfs", "u", 4, []), ("here", "gfs", "u", 4, [whole]), ("packed.bz2", "gfs", "u", 4, [whole])]
+    planned = spark.createDataFrame(rows, SCHEMAS["provider_files"])
+    now = dt.datetime(2024, 1, 1)
+    held = spark.createDataFrame([("here", 4, now, bytearray(b"1234")), ("packed", 9, now, bytearray(b"unpacked!")),
+                                  ("late", 0, now, bytearray(b""))], SCHEMAS["landed_files"])
+    out = {r["target"]: (r["ok"], r["attempts"], r["size_bytes"], r["error"]) for r in landing.fetch_answers(planned, held).collect()}
+    assert out == {"late": (True, 3, 4, None), "never": (False, 3, None, "status 404"), "silent": (False, 0, None, "no answer")}
+    out = {r["target"]: (r["ok"], r["error"]) for r in landing.fetch_answers(planned, held, retries=2).collect()}
+    assert out == {"late": (False, "incomplete body"), "never": (False, "incomplete body"), "silent": (False, "no answer")}
+
+
 def test_manifest_sizes(spark):
     runs = spark.createDataFrame([(dt.datetime(2024, 1, 26),)], "init_time timestamp")
     assert landing.gfs_manifest(runs).count() == 28

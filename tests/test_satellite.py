@@ -118,3 +118,22 @@ def test_serialize_attrs_is_text_per_image(spark, data_dir):
         assert "T" in attrs["end_time"]
         for v in attrs.values():
             assert v is None or v.lower() not in ("true", "false") or v in ("True", "False")
+
+
+def test_resample_takes_the_nearest_pixel_and_the_smaller_of_two(spark):
+    # Made-up grids: the target lies between source pixels, beyond the source's edge, and out of reach.
+    import datetime as dt
+
+    from sunvault.sources.tables import SCHEMAS
+
+    t = dt.datetime(2024, 1, 1)
+    fine = (1, "rss", "HRV", t, 2, 3, 0.0, 0.0, -1000.0, 1000.0, [0.0, 1.0, 2.0, 3.0, 4.0, float("nan")], {})
+    coarse = (1, "rss", "IR_108", t, 1, 5, 500.0, 500.0, -1000.0, 3000.0, [0.0] * 5, {})
+    images = spark.createDataFrame([fine, fine, coarse], SCHEMAS["sat_images"])
+    plan = sat.resample_nearest(sat.distinct_images(images), "HRV", ("IR_108",), 1600.0)
+    assert [r["value"] for r in plan.orderBy("x").collect()] == [0.0, 0.0, 1.0, 2.0, 2.0]
+    far = sat.resample_nearest(sat.distinct_images(images), "HRV", ("IR_108",), 800.0)
+    assert [r["value"] for r in far.orderBy("x").collect()] == [0.0, 0.0, 1.0, 2.0, None]
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("[")[1].split("]")[0] for line in text.splitlines() if "Aggregate [" in line]
+    assert keys and not any("pixels" in k for k in keys)
