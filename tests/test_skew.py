@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ def test_hot_system_readings_stay_whole_and_broadcast(spark):
     )
     systems = spark.createDataFrame([(7, "Passiv"), (7, "Passiv"), (101, "Passiv"), (102, "passiv")],
                                     "ss_id bigint, owner_name string")
-    out = pv.owner_readings(readings, systems)
+    # Stored, as the system list is: Spark knows the size of a file, not that of rows from Python.
+    folder = tempfile.mkdtemp(prefix="sunvault-systems-")
+    systems.write.mode("overwrite").parquet(folder)
+    out = pv.owner_readings(readings, spark.read.parquet(folder))
     # A third of all readings belong to system 7, listed twice; each reading is kept exactly once.
     assert out.count() == readings.where(F.col("ss_id").isin(7, 101)).count()
     assert out.where(F.col("ss_id") == 7).count() == 10000
