@@ -24,12 +24,13 @@ SIDE = (DEPTH - GRAM) // 2
 #: Bytes hashed at a time; a longer document is hashed whole.
 CHUNK = 1 << 20
 
-#: Different spans of one anchor that a batch sends to the anchor's group; others go to the last pass at once.
+#: Different spans of one anchor that a batch sends to the anchor's group.  Others go to the last pass at once, and
+#: a FULL row in the group sends its spans there too.
 GROUP = 64
 
 SPANS = "deal bigint, span bigint, sides bigint, doc_id bigint, part bigint, state int"
 NAMES = ["deal", "span", "sides", "doc_id", "part", "state"]
-NEW, SEEN, OPEN = 0, 1, 2
+NEW, SEEN, OPEN, FULL = 0, 1, 2, 3
 
 
 def pack(start: np.ndarray, size: np.ndarray, left: np.ndarray | int) -> np.ndarray:
@@ -139,6 +140,9 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, span, sides, doc, part = spans(batch["doc_id"].to_pylist(), texts)
         deal, state = settle(anchor, span, doc, part, GROUP)
         yield _rows([deal, span, np.where(state == SEEN, 0, sides), doc, part, state])
+        full = np.unique(anchor[state == OPEN])
+        none = np.zeros_like(full)
+        yield _rows([full, none, none, none, none, np.full_like(full, FULL)])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,21 +187,24 @@ def first_seen(rows: DataFrame) -> DataFrame:
 
 
 def still_open(rows: DataFrame) -> DataFrame:
-    """Mark NEW spans as OPEN if another span of their anchor agrees on a side, and keep the windows of that side."""
+    """Mark NEW spans as OPEN if another span of their anchor agrees on a side, and keep the windows of that side.
+
+    Where a FULL row tells of spans outside the group, any window may have its equal there: all NEW spans are OPEN as a whole.
+    """
     start, size, left = F.shiftright("part", 16), F.shiftright("part", 8).bitwiseAND(255), F.col("part").bitwiseAND(255)
     sides = {"before": F.shiftrightunsigned("sides", 32), "after": F.col("sides").bitwiseAND(0xFFFFFFFF)}
-    marked = rows
+    marked = rows.withColumn("full", F.max("state").over(Window.partitionBy("deal")) == FULL)
     for name, side in sides.items():
         alike = Window.partitionBy("deal", name)
         marked = marked.withColumn(name, side).withColumn(name, F.min("span").over(alike) != F.max("span").over(alike))
-    before, after = F.col("before") & (left > 0), F.col("after") & (left < size)
+    before, after = ((F.col("full") | F.col(name)) & some for name, some in (("before", left > 0), ("after", left < size)))
     first = F.when(before, start).otherwise(start + left)
     count = F.when(before & after, size).when(before, left).otherwise(size - left)
     opened = (F.col("state") == NEW) & (before | after)
     return marked.withColumns({
         "part": F.when(opened, F.shiftleft(first, 16) + F.shiftleft(count, 8)).otherwise(F.col("part")),
         "state": F.when(opened, OPEN).otherwise(F.col("state")),
-    }).drop("before", "after")
+    }).drop("full", "before", "after")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -213,7 +220,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def of(state: int) -> Column:
         return F.collect_list(F.when(F.col("state") == state, F.col("part")))
 
-    found = still_open(first_seen(texts.mapInArrow(_spans, SPANS))).filter(F.col("state") != NEW)
+    found = still_open(first_seen(texts.mapInArrow(_spans, SPANS))).filter(F.col("state").isin(SEEN, OPEN))
     # Stored, because both passes over the texts need it; eight bytes a span.
     found = found.groupBy("doc_id").agg(of(SEEN).alias("seen"), of(OPEN).alias("open")).checkpoint()
     windows = texts.join(found.filter(F.size("open") > 0).drop("seen"), "doc_id").mapInArrow(_windows, SPANS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from sunvault.llm import repeats
 
 
@@ -38,6 +40,27 @@ def test_matches_direct_search(spark):
     assert {k for k in want if got[k] != want[k]} == set()
 
 
+def lowest_gram(phrase):
+    _, gram = repeats.anchors(np.frombuffer(phrase.encode() * 4, np.uint8))
+    return gram[: len(phrase) - repeats.GRAM + 1].view(np.uint64).min()
+
+
+def test_anchor_with_more_spans_than_a_group_takes(spark):
+    rng = random.Random(4)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    phrase = min((letters(40) for _ in range(500)), key=lowest_gram)  # the anchor of every window around it
+    passages = [letters(30) + phrase + letters(30) for _ in range(10 * repeats.GROUP)]
+    rows = [(i, letters(2) + text + letters(2)) for i, text in enumerate(2 * passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
+    want = {k: v[0] for k, v in expected(rows).items()}
+    assert sum(len(v) < 100 for v in want.values()) == len(passages)
+    assert {k for k in want if got[k] != want[k]} == set()
+
+
 def test_matches_direct_search_on_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs.repartition(5)).collect()}
