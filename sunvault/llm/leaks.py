@@ -13,12 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 8
 #: Characters searched together.
 CHUNK = 4_000_000
+#: Scripts written without spaces, where a copy may begin at any character.
+UNSPACED = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese".split()
+OTHER, SPACED_LETTER, UNSPACED_LETTER = 0, 1, 2
 FOUND = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
 
@@ -35,6 +39,26 @@ def slots(data: np.ndarray) -> np.ndarray:
     return (grams(data) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
 
+def character_kinds() -> np.ndarray:
+    """Kind of each code point; the planes above hold no letters."""
+    every = "".join(map(chr, range(0x40000)))
+    kinds = np.zeros(len(every), np.uint8)
+    scripts = "".join(rf"\p{{Script={name}}}" for name in UNSPACED)
+    for kind, pattern in ((SPACED_LETTER, r"[\p{L}\p{N}]+"), (UNSPACED_LETTER, rf"[{scripts}ーｰ]+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def word_starts(text: str, kinds: np.ndarray) -> np.ndarray:
+    """The bytes at which a word of ``text`` may begin: after anything but a letter or digit, or next to an unspaced letter."""
+    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kind = kinds.take(code, mode="clip")
+    begin = code > 32
+    begin[1:] &= (kind[:-1] != SPACED_LETTER) | (kind[1:] == UNSPACED_LETTER)
+    return np.flatnonzero((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)[begin]
+
+
 def edit_distance(item: bytes, text: bytes, most: int) -> tuple[int, int]:
     """Least edits between ``item`` and a beginning of ``text``, and the length of that beginning.
 
@@ -74,6 +98,7 @@ class ItemIndex:
         self.items = [(i, t.strip().lower().encode()) for i, t in items]
         self.items = [(i, t) for i, t in self.items if len(t) >= 2 * GRAM]
         self.present = np.zeros(1 << 22, bool)
+        self.kinds = character_kinds()
         rng = np.random.default_rng(seed)
         classes = defaultdict(list)
         for k, (_, text) in enumerate(self.items):
@@ -119,7 +144,8 @@ class ItemIndex:
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text, (item, first byte, end, edits) of the best copy of each item in it."""
-        raws = [(t or "").lower().encode() for t in texts]
+        lowered = [(t or "").lower() for t in texts]
+        raws = [t.encode() for t in lowered]
         found: list[dict] = [{} for _ in raws]
         stops = np.cumsum([len(r) for r in raws])
         if not self.items or not len(stops) or stops[-1] < 2 * GRAM:
@@ -127,8 +153,8 @@ class ItemIndex:
         longest = max(span for _, span, *_ in self.classes)
         data = np.frombuffer(b"".join([*raws, bytes(4 * longest)]), np.uint8)
         seen = np.concatenate([[0], np.cumsum(self.present[slots(data)], dtype=np.int32)])
-        inner = (data >= 128) | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57))
-        begin = (data > 32) & ~np.concatenate([[False], inner[:-1]])
+        begin = np.zeros(len(data), bool)
+        begin[word_starts("".join(lowered), self.kinds)] = True
         begin[np.concatenate([[0], stops[:-1]])] = True
         begins = np.flatnonzero(begin[: stops[-1]])
         for least, span, tables, places, known, keys in self.classes:

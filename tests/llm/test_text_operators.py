@@ -73,6 +73,14 @@ def test_exact_and_edited_items_are_found(spark, data_dir):
     assert index.find([around, None, "", "short"]) == [[], [], [], []]
 
 
+def test_items_after_signs_and_in_scripts_without_spaces():
+    latin, chinese = "which river is longer than 40 km?", "哪条河流比四十公里更长并且流入北海"
+    index = leaks.ItemIndex([(1, latin), (2, chinese)])
+    before = ["“", "«", "—", "¿", "\xa0", "❤\ufe0f", "请回答", "see: "]
+    assert [index.find([f"été {b}{latin}"]) for b in before] == [[[(1, len(f"été {b}".encode()), len(f"été {b}{latin}".encode()), 0)]] for b in before]
+    assert [h[0][::3] for h in index.find([f"问题：{chinese}", f"我们想知道{chinese}吗", f"abc{chinese}"])] == [(2, 0)] * 3
+
+
 def test_edit_distance():
     assert leaks.edit_distance(b"kitten", b"sitting", 6) == (2, 6)
     assert leaks.edit_distance(b"abc", b"abcdef", 3) == (0, 3)
