@@ -90,20 +90,26 @@ class ItemIndex:
     """Items by size class, each class with its embedding tables and hash keys.
 
     Classes are a quarter apart.  The leading window of a class's least size is embedded in ``walks``
-    independent ways, and ``samples`` times six places of each are taken as a key.
+    independent ways, and ``samples`` times six places of each are taken as a key.  Items under 16 bytes allow no edit and
+    are looked up by their bytes.
     """
 
     def __init__(self, items: list[tuple[int, str]], share: float = 0.05, walks: int = 4, samples: int = 40, seed: int = 11):
         self.share = share
         self.items = [(i, t.strip().lower().encode()) for i, t in items]
-        self.items = [(i, t) for i, t in self.items if len(t) >= 2 * GRAM]
+        self.items = [(i, t) for i, t in self.items if t]
         self.present = np.zeros(1 << 22, bool)
         self.kinds = character_kinds()
         rng = np.random.default_rng(seed)
-        classes = defaultdict(list)
+        classes, short = defaultdict(list), defaultdict(lambda: defaultdict(list))
         for k, (_, text) in enumerate(self.items):
+            if len(text) < 2 * GRAM:
+                short[min(len(text), GRAM)][int.from_bytes(text[:GRAM], "little")].append(k)
+                continue
             self.present[slots(np.frombuffer(text, np.uint8))] = True
             classes[int(np.log(len(text)) / np.log(1.25))].append(k)
+        #: Size, sorted first bytes as numbers, and the items that begin with them.
+        self.short = [(size, np.array(sorted(heads), np.uint64), dict(heads)) for size, heads in short.items()]
         self.classes = []
         for members in classes.values():
             sizes = [len(self.items[k][1]) for k in members]
@@ -117,7 +123,7 @@ class ItemIndex:
                 keys[key].append(members[row])
             known = [[np.unique([k[2] for k in keys if k[:2] == (w, s)]).astype(np.uint64) for s in range(samples)] for w in range(walks)]
             # Edits break up to GRAM grams each; the rest of an item's grams must occur in its window.
-            least = max(1, int(low - GRAM + 1 - GRAM * int(low * share)))
+            least = max(1, min(size - GRAM + 1 - GRAM * int(size * share) for size in sizes))
             self.classes.append((least, int(high * (1 + share)) + 1, tables, places, known, dict(keys)))
 
     @staticmethod
@@ -148,15 +154,23 @@ class ItemIndex:
         raws = [t.encode() for t in lowered]
         found: list[dict] = [{} for _ in raws]
         stops = np.cumsum([len(r) for r in raws])
-        if not self.items or not len(stops) or stops[-1] < 2 * GRAM:
+        if not self.items or not len(stops) or not stops[-1]:
             return [[] for _ in raws]
-        longest = max(span for _, span, *_ in self.classes)
+        longest = max((span for _, span, *_ in self.classes), default=GRAM)
         data = np.frombuffer(b"".join([*raws, bytes(4 * longest)]), np.uint8)
         seen = np.concatenate([[0], np.cumsum(self.present[slots(data)], dtype=np.int32)])
         begin = np.zeros(len(data), bool)
         begin[word_starts("".join(lowered), self.kinds)] = True
         begin[np.concatenate([[0], stops[:-1]])] = True
         begins = np.flatnonzero(begin[: stops[-1]])
+        for size, known, heads in self.short:
+            head = grams(data)[begins] & np.uint64((1 << 8 * size) - 1)
+            rows = np.flatnonzero(known.take(np.searchsorted(known, head), mode="clip") == head)
+            for at, key in zip(begins[rows].tolist(), head[rows].tolist()):
+                doc = int(np.searchsorted(stops, at, "right"))
+                start = at - int(stops[doc]) + len(raws[doc])
+                for k in heads[key]:
+                    self.verify(raws[doc], start, k, found[doc])
         for least, span, tables, places, known, keys in self.classes:
             likely = begins[seen[begins + span] - seen[begins] >= least]
             for some in np.array_split(likely, len(likely) // 16384 + 1):
@@ -187,7 +201,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.05) -> Column
     ``share`` of its bytes, letter case aside.  ``start`` and ``end`` count UTF-8 bytes
     of the lower-cased text.  Whole documents
     are searched; windows that lack the grams any such copy must keep are passed over.  Null and empty texts
-    contain nothing, and items under 16 bytes are never found.
+    contain nothing.
     """
     rows = items.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     index = ItemIndex(sorted(map(tuple, rows.collect())), share)

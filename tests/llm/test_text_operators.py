@@ -81,6 +81,19 @@ def test_items_after_signs_and_in_scripts_without_spaces():
     assert [h[0][::3] for h in index.find([f"问题：{chinese}", f"我们想知道{chinese}吗", f"abc{chinese}"])] == [(2, 0)] * 3
 
 
+def test_short_items_are_found_exactly():
+    index = leaks.ItemIndex([(1, "2 + 2?"), (2, "Who is Ada Low?"), (3, "who is ada"), (4, " ")])
+    assert index.find(["say: 2 + 2?", "so, who is ADA low?", "who is ada lox?", "12 + 2", "2 +", None]) == [
+        [(1, 5, 11, 0)], [(2, 4, 19, 0), (3, 4, 14, 0)], [(3, 0, 10, 0)], [], [], []
+    ]
+
+
+def test_gram_filter_holds_for_every_size_of_a_class():
+    index = leaks.ItemIndex([(1, "a" * 119), (2, "b" * 120)])
+    assert len(index.classes) == 1
+    assert index.classes[0][0] <= 120 - leaks.GRAM + 1 - 6 * leaks.GRAM
+
+
 def test_edit_distance():
     assert leaks.edit_distance(b"kitten", b"sitting", 6) == (2, 6)
     assert leaks.edit_distance(b"abc", b"abcdef", 3) == (0, 3)
