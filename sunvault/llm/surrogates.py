@@ -3,11 +3,13 @@
 Patterns detect e-mail addresses, network addresses, telephone and card numbers and secret keys.  Each
 distinct entity gets a surrogate from a keyed hash that keeps its length, punctuation, letter case and script, so the
 same entity reads the same everywhere.  Entities whose surrogates collide, with each other or with an entity of the
-corpus, draw again until all differ.
+corpus, draw again until all differ; those that still clash after some attempts get longer.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,25 @@ PATTERNS = (
 )
 ANY = "|".join(f"(?:{pattern})" for _, pattern in PATTERNS)
 
-#: Letters a character may become: same script, same case.  Characters of no row stay.
+#: Attempts before a surrogate gets longer by one more character.
+PATIENCE = 4
+
+#: First and last place of blocks whose letters, or digits, stand in for each other.
+BLOCKS = (
+    (0x0531, 0x0556), (0x0561, 0x0586), (0x05D0, 0x05EA), (0x0620, 0x064A), (0x0660, 0x0669), (0x0671, 0x06D3), (0x06F0, 0x06F9),
+    (0x0904, 0x0939), (0x0966, 0x096F), (0x0985, 0x09B9), (0x0A05, 0x0A39), (0x0A85, 0x0AB9), (0x0B85, 0x0BB9), (0x0C05, 0x0C39),
+    (0x0C85, 0x0CB9), (0x0D05, 0x0D39), (0x0D85, 0x0DC6), (0x0E01, 0x0E30), (0x0E81, 0x0EB0), (0x1000, 0x102A), (0x10D0, 0x10F0),
+    (0x1200, 0x135A), (0x1780, 0x17B3), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3),
+)
+
+
+def block(first: int, last: int) -> tuple[str, str]:
+    """Pattern of a block, and up to 2,000 of its letters and digits."""
+    letters = [c for c in map(chr, range(first, last + 1)) if unicodedata.category(c) in ("Lo", "Ll", "Lu", "Nd")]
+    return f"[{chr(first)}-{chr(last)}]", "".join(letters[:2000])
+
+
+#: Letters a character may become: same script, same case.  Letters and digits of no other row become Latin ones.
 ALPHABETS = (
     ("[a-z]", "abcdefghijklmnopqrstuvwxyz"),
     ("[A-Z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
@@ -32,6 +52,10 @@ ALPHABETS = (
     ("[α-ω]", "αβγδεζηθικλμνξοπρστυφχψω"),
     ("[а-я]", "абвгдежзиклмнопрстуфхцчшщэюя"),
     ("[А-Я]", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"),
+    *(block(*ends) for ends in BLOCKS),
+    (r"\p{Lu}", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
+    (r"\p{N}", "0123456789"),
 )
 
 
@@ -44,7 +68,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """A keyed stand-in for ``entity``, character by character.
 
     Digits become digits, hexadecimal keys stay hexadecimal, and each number of a network address stays below 200.  The
-    dialling prefix of a telephone number, the first digit of a card and the end of a mail domain stay.
+    dialling prefix of a telephone number, the first digit of a card and the end of a mail domain stay.  Later attempts
+    add characters, and draw the numbers of a network address from all 256.
     """
     kind = kind_of(entity)
     fixed = F.when(kind == "email", F.regexp_extract(entity, r"(\.[^.@]+)$", 1)).otherwise("")
@@ -52,6 +77,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     middle = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(fixed))
     seed = F.sha2(F.concat_ws("\0", F.lit(key), attempt.cast("string"), entity), 256)
 
+    more = F.floor(attempt / PATIENCE).cast("int")
+
     def drawn(character: Column, i: Column, letters: str) -> Column:
         place = F.pmod(F.xxhash64(seed, i), F.lit(len(letters))).cast("int")
         return F.substring(F.lit(letters), place + 1, F.lit(1))
@@ -68,11 +95,13 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     def number(part: Column, i: Column) -> Column:
         low = F.when(F.length(part) == 3, 100).when(F.length(part) == 2, 10).otherwise(0)
         span = F.when(F.length(part) == 3, 100).when(F.length(part) == 2, 90).otherwise(10)
-        return (low + F.pmod(F.xxhash64(seed, i), span)).cast("string")
+        return F.when(more > 0, F.pmod(F.xxhash64(seed, i), F.lit(256))).otherwise(low + F.pmod(F.xxhash64(seed, i), span)).cast("string")
 
     letters = F.array_join(F.transform(F.split(middle, ""), swapped), "")
     numbers = F.array_join(F.transform(F.split(entity, r"\."), number), ".")
-    return F.when(kind == "address", numbers).otherwise(F.concat(head, letters, fixed))
+    added = F.substring(F.when(kind.isin("phone", "card"), F.translate(seed, "abcdef", "012345")).otherwise(F.lower(seed)), F.lit(1), more)
+    plain = F.when(kind == "email", F.concat(added, letters, fixed)).otherwise(F.concat(head, letters, added))
+    return F.when(kind == "address", numbers).otherwise(plain)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
