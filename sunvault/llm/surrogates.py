@@ -1,6 +1,7 @@
 """Replace personal data by surrogates of the same kind and format.
 
-Patterns detect e-mail addresses, network addresses, telephone and card numbers and secret keys.  Each
+Patterns detect e-mail addresses, network addresses, telephone and card numbers, secret keys and people's names.  A name
+is known by a title before it or by a common given name in it.  Each
 distinct entity gets a surrogate from a keyed hash that keeps its length, punctuation, letter case and script, so the
 same entity reads the same everywhere.  Entities whose surrogates collide, with each other or with an entity of the
 corpus, draw again until all differ; those that still clash after some attempts get longer.
@@ -15,13 +16,36 @@ from pyspark.sql import functions as F
 
 from sunvault.session import work_dir
 
+#: Common given names by gender and script.  Names that are everyday words as well are left out.
+GIVEN = tuple(tuple(names.split()) for names in (
+    "Anna Maria Emma Sophie Julia Laura Sarah Elizabeth Jennifer Linda Susan Margaret Emily Hannah Katharina Claudia Petra Monika "
+    "Ursula Sabine Marie Camille Isabelle Nathalie Catherine Françoise Élodie Chloé Carmen Lucía Ana Isabel Elena Sofía Marta Fatima Aisha Priya Mei",
+    "John James Robert Michael David William Thomas Daniel Matthew Andrew Peter Paul George Kevin Hans Stefan Andreas Wolfgang "
+    "Jürgen Klaus Pierre Jean Jacques François Nicolas Julien Antoine José Juan Carlos Javier Miguel Luis Pablo Alejandro Mohammed Ahmed Raj Wei",
+    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия Анастасия Дарья",
+    "Иван Александр Сергей Дмитрий Андрей Алексей Михаил Николай Владимир Павел Юрий Борис",
+    "Μαρία Ελένη Αικατερίνη Βασιλική Σοφία Αγγελική Γεωργία Ιωάννα",
+    "Γιώργος Γιάννης Κώστας Δημήτρης Νίκος Παναγιώτης Βασίλης Χρήστος",
+))
+TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sra Sr Doña Signor Signora "
+    "г-н г-жа господин госпожа Господин Госпожа κύριος κυρία Κύριος Κυρία"
+).split()
+WORD = r"\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+KNOWN = "(?:" + "|".join(name for names in GIVEN for name in names) + r")(?![\p{L}\p{M}])"
+TITLED = rf"(?<=(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES)})\.? )"
+
 #: Kind and pattern; where two could match at one place, the first does.
 PATTERNS = (
     ("email", r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"),
     ("key", r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"),
     ("address", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
-    ("phone", r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)"),
+    ("phone", r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
+              r"|0\d(?:[ .-]\d\d){4}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,5})(?!\d)"),
     ("card", r"(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"),
+    ("token", r"(?<![\p{L}\p{N}_/-])(?:AKIA[0-9A-Z]{16}|(?:sk|pk|gh[a-z]|xox[a-z])[_-][A-Za-z0-9_-]{16,}"
+              r"|(?=[A-Za-z0-9_-]{24})(?=(?:[A-Za-z_-]*\d){3})(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]+)(?![\p{L}\p{N}])"),
+    ("name", rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{KNOWN}(?:[ -]{KNOWN})*(?: \p{{Lu}}\.)?(?: {WORD})?|{TITLED}{WORD}(?: {WORD})?)"),
 )
 ANY = "|".join(f"(?:{pattern})" for _, pattern in PATTERNS)
 
@@ -61,19 +85,21 @@ ALPHABETS = (
 
 def kind_of(entity: Column) -> Column:
     kinds = [F.when(entity.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS]
-    return F.coalesce(*kinds)
+    return F.coalesce(*kinds, F.lit("name"))  # without its title a name may match nothing
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """A keyed stand-in for ``entity``, character by character.
 
     Digits become digits, hexadecimal keys stay hexadecimal, and each number of a network address stays below 200.  The
-    dialling prefix of a telephone number, the first digit of a card and the end of a mail domain stay.  Later attempts
-    add characters, and draw the numbers of a network address from all 256.
+    dialling prefix of a telephone number, the first digit of a card, the prefix of a token and the end of a mail domain
+    stay.  Given names become others of the same gender and script.  Later attempts add characters or names, and draw the numbers of a network address from all 256.
     """
     kind = kind_of(entity)
     fixed = F.when(kind == "email", F.regexp_extract(entity, r"(\.[^.@]+)$", 1)).otherwise("")
-    head = F.when(kind == "phone", F.regexp_extract(entity, r"^(\+\d{1,3}[ .-])", 1)).when(kind == "card", F.substring(entity, 1, 1)).otherwise("")
+    head = F.when(kind == "phone", F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]|\(?0)", 1)).when(
+        kind == "token", F.regexp_extract(entity, r"^(AKIA|(?:sk|pk|gh[a-z]|xox[a-z])[_-])", 1)
+    ).when(kind == "card", F.substring(entity, 1, 1)).otherwise("")
     middle = F.substring(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(fixed))
     seed = F.sha2(F.concat_ws("\0", F.lit(key), attempt.cast("string"), entity), 256)
 
@@ -101,7 +127,18 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     numbers = F.array_join(F.transform(F.split(entity, r"\."), number), ".")
     added = F.substring(F.when(kind.isin("phone", "card"), F.translate(seed, "abcdef", "012345")).otherwise(F.lower(seed)), F.lit(1), more)
     plain = F.when(kind == "email", F.concat(added, letters, fixed)).otherwise(F.concat(head, letters, added))
-    return F.when(kind == "address", numbers).otherwise(plain)
+
+    def renamed(word: Column, i: Column) -> Column:
+        out = F.when(F.lit(False), word)
+        for names in GIVEN:
+            place = F.pmod(F.xxhash64(seed, i), F.lit(len(names))).cast("int")
+            out = out.when(word.isin(*names), F.element_at(F.array(*map(F.lit, names)), place + 1))
+        return out.otherwise(F.array_join(F.transform(F.split(word, ""), lambda c, k: swapped(c, 100 * i + k)), ""))
+
+    parts = F.split(F.regexp_replace(entity, "-", " - "), " ")
+    parts = F.concat(F.array_repeat(parts[0], more), parts)
+    name = F.regexp_replace(F.array_join(F.transform(parts, renamed), " "), " - ", "-")
+    return F.when(kind == "address", numbers).when(kind == "name", name).otherwise(plain)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
