@@ -15,7 +15,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: A run of letters, in pieces of about 40 where it is longer, as in scripts without spaces.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}\p{M}*")
 
 #: Label of texts without any letter.
 UNKNOWN = "und"
@@ -23,7 +24,6 @@ UNKNOWN = "und"
 
 def features(word: str) -> list[str]:
     """The word itself, its affixes of up to four characters and its 2- and 3-grams."""
-    word = word[:40]
     own = [f"={word}"] + [f"<{word[:k]}" for k in (1, 2, 3, 4)] + [f">{word[-k:]}" for k in (1, 2, 3, 4)]
     return own + [word[i : i + k] for k in (2, 3) for i in range(len(word) - k + 1)]
 

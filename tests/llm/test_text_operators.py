@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sunvault.llm import chat, jobs, leaks
+from sunvault.llm import chat, jobs, language, leaks
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -55,6 +55,11 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_long_runs_of_letters_count_as_a_whole():
+    model = language.fit([("en", "the river and the stone " * 20), ("de", "und der fluss und das haus " * 20)])
+    assert model.predict(["theriverandthestone" * 3 + "undderflussunddashaus" * 30])[0] == ["de"]
+
+
 def test_exact_and_edited_items_are_found(spark, data_dir):
     rng = random.Random(2)
     items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet").collect()]
