@@ -14,11 +14,15 @@ from sunvault.llm import language, leaks, mixing, neardup, sharding
 from sunvault.session import fresh_dir, work_dir
 from sunvault.sources.tables import read_table
 
+#: Least mean probability of a document's language.  All of about 2,800 held-out documents score higher; of 200 texts of random
+#: letters over nine tenths score less.
+LEAST_SCORE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter to tell a language by."""
+    """Drop documents that are in none of the corpus's labelled languages, or have no letter to tell one by."""
     model = language.fit_on(docs)
-    return docs.withColumn("__lang", language.identify(docs, model)["lang"]).filter(F.col("__lang") != language.UNKNOWN).drop("__lang")
+    return docs.withColumn("__score", language.identify(docs, model)["score"]).filter(F.col("__score") >= LEAST_SCORE).drop("__score")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,6 +104,15 @@ def test_edit_distance():
     assert leaks.edit_distance(b"abc", b"abcdef", 3) == (0, 3)
 
 
+def test_language_stage_drops_noise_and_keeps_documents(spark, data_dir):
+    rng = random.Random(6)
+    noise = [(-i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)), None) for i in range(1, 21)]
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    kept = {r[0] for r in corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(noise, docs.schema)), "").select("doc_id").collect()}
+    assert sum(i < 0 for i in kept) <= 2
+    assert kept >= {r[0] for r in docs.filter(r"text rlike '\\p{L}'").select("doc_id").collect()}
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_pipeline_stages_take_effect(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
