@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunvault.llm import chat, language, leaks, mixing, neardup, quality, repeats, sharding, surrogates, tokens
-from sunvault.llm.text import utf8_size, words
+from sunvault.llm import bytepair, chat, dialogue, language, leaks, mixing, neardup, quality, repeats, sharding, surrogates, tokens, trie
+from sunvault.llm.text import digest_groups, utf8_size, words
 from sunvault.session import work_dir
 from sunvault.sources.tables import read_table
 
@@ -106,3 +106,44 @@ def replace_personal_data(spark: SparkSession, root: str, key: str = "change thi
     """Every document's text with personal data replaced, and how many entities were."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def encode_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to.
+
+    ``vocabulary`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, root, "documents")
+    encoded = docs.select("doc_id", bytepair.encode(spark, F.col("text"), vocabulary).alias("ids"))
+    decoded = encoded.withColumn("bytes", bytepair.decode(spark, F.col("ids"), vocabulary))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def digest_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of every conversation."""
+    work_dir(turns.sparkSession)
+    repairs = dialogue.find_repairs(turns).checkpoint()
+    repaired = dialogue.apply_repairs(turns, repairs)
+    digests = digest_groups(repaired.select(F.col("conv_id").alias("key"), F.concat("role", F.lit(":"), "text").alias("value")), "\n")
+    joined = repairs.join(digests, repairs["conv_id"] == digests["key"], "left")
+    return joined.select(*repairs.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def digest_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Prefix trie of the conversations, with a digest of the ids of those that end at each node."""
+    work_dir(turns.sparkSession)
+    paths = trie.conversation_paths(turns, conversations).checkpoint()
+    ends = paths.select(F.col("ending").alias("key"), "conv_id").repartition("key").sortWithinPartitions("key", "conv_id")
+    digests = digest_groups(ends.select("key", F.col("conv_id").cast("string").alias("value")), ",")
+    # Most nodes end no conversation; a key of their own keeps them from meeting in one task.
+    nodes = trie.prefix_trie(paths).withColumn("key", F.coalesce("ending", F.concat_ws("/", "conv_id", "depth")))
+    return nodes.join(digests, "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
