@@ -2,12 +2,13 @@
 
 One hash function orders all shingles; a document's sketch is its ``SKETCH`` lowest values.  Inverted lists
 of retained values, taken three neighbours at a time, name the documents that may be alike.  Each list ties
-its members to two of them, never to all, and the sketch of a pair's union estimates their similarity.  Documents so tied form
-families, and inside a family every link is decided on full shingle sets.
+its members to two of them, never to all, and the sketch of a pair's union estimates their similarity.  Documents that long lists leave
+in doubt are tied once more among themselves.  Tied documents form families, and inside a family every link is decided on full shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 SHINGLE, SKETCH, RUN = 5, 40, 3
 
+#: Estimated similarity to a hub, and number of retained runs in short lists, that make sure of a document's near copies.
+CLOSE, PRIVATE = 0.75, 12
+
 #: A family is compared in blocks of about so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1500, 1_000_000
 
@@ -64,9 +68,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def families(sets: DataFrame, least: float) -> DataFrame:
-    """Tie documents of ``sets`` (``doc_id``, ``sketch``) whose estimated similarity is at least ``least``.
+    """Tie documents of ``sets`` (``doc_id``, ``n``, ``sketch``) whose estimated similarity is at least ``least``.
 
-    Sketches of two documents at 0.85 hold three retained neighbours in common but for a chance of 1e-8.
+    Sketches of two documents at 0.85 hold three retained neighbours in common but for a chance of 1e-8.  Lists of up to three members
+    tie every pair.  In a longer one, neither of the two hubs may be like a pair.  Nothing is lost with a document that is close to
+    some hub, since its own near copies are then tied to that hub too, or that has enough retained values in short lists.  The others
+    consist of what many documents share; they are tied to each other by list and size, whatever the estimate.
     """
     size = F.size("sketch")
     runs = F.transform(
@@ -74,13 +81,24 @@ def families(sets: DataFrame, least: float) -> DataFrame:
     )
     lists = sets.filter(size >= RUN).select(F.explode(runs).alias("run"), "doc_id")
     turn = F.struct(F.xxhash64("doc_id", "run"), "doc_id")
-    hubs = lists.groupBy("run").agg(F.min(turn)["doc_id"].alias("low"), F.max(turn)["doc_id"].alias("high")).filter("low != high")
-    tied = lists.join(hubs, "run").select("doc_id", F.explode(F.array("low", "high")).alias("hub")).filter("doc_id != hub")
+    hubs = lists.groupBy("run").agg(
+        F.min(turn)["doc_id"].alias("low"), F.max(turn)["doc_id"].alias("high"), F.count(F.lit(1)).alias("members")
+    ).filter("low != high")
+    listed = lists.join(hubs, "run")
+    tied = listed.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).filter("doc_id != hub")
     pairs = tied.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"s{k}")) for k in "ab")
     union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect("sa", "sb"), union))
-    return components(pairs.join(one, "a").join(other, "b").filter(common >= least * F.size(union)).select("a", "b"))
+    alike = F.size(F.array_intersect(F.array_intersect("sa", "sb"), union)) / F.size(union)
+    near = pairs.join(one, "a").join(other, "b").select("a", "b", alike.alias("alike")).filter(F.col("alike") >= least).checkpoint()
+
+    close = near.filter(F.col("alike") >= CLOSE).select(F.explode(F.array("a", "b")).alias("doc_id"))
+    crowded = listed.filter("members > 3").groupBy("doc_id").agg(F.count(F.lit(1)).alias("long"))
+    left = sets.join(crowded, "doc_id").filter(size - RUN + 1 - F.col("long") < PRIVATE).join(close, "doc_id", "left_anti")
+    step = F.floor(F.log("n") / -math.log(0.85))
+    shelved = left.select("doc_id", F.explode(runs).alias("run"), F.array(step, step + 1).alias("steps")).select("doc_id", "run", F.explode("steps").alias("step"))
+    first = shelved.groupBy("run", "step").agg(F.min("doc_id").alias("hub"))
+    return components(near.select("a", "b").union(shelved.join(first, ["run", "step"]).select("hub", "doc_id").distinct()))
 
 
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -133,7 +151,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketch = F.pandas_udf(sketched, "n bigint, content bigint, sketch array<bigint>")
     seen = docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = seen.filter("n > 0").groupBy("n", "content").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")).checkpoint()
-    family = families(classes.select(F.col("first").alias("doc_id"), "sketch"), 0.5)
+    family = families(classes.select(F.col("first").alias("doc_id"), "n", "sketch"), 0.5)
     sized = family.join(classes.select(F.col("first").alias("node"), "n"), "node")
     blocks = sized.groupBy("label").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")

@@ -56,6 +56,23 @@ def test_families_of_edited_copies(spark):
     assert {k: (got[k], want[k]) for k in want if got[k] != want[k]} == {}
 
 
+def test_notices_that_many_pages_quote(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    rows = []
+    for _ in range(6):
+        notice = [rng.choice(words) for _ in range(20)]
+        rows += [notice, [*notice, *rng.choices(words, k=2)]]
+        rows += [[*notice, *rng.choices(words, k=17)] for _ in range(300)]
+    # Pages that are put together from a few common lines and nothing else.
+    lines = [rng.choices(words, k=8) for _ in range(14)]
+    rows += [sum(rng.sample(lines, 9), []) for _ in range(300)]
+    rows = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    want = expected(rows)
+    assert sum(want[i][1] != i for i in range(len(rows))) >= 6
+    assert result(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == want
+
+
 def test_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text")
     assert result(docs) == expected(docs.collect())
