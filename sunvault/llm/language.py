@@ -103,12 +103,12 @@ class LanguageModel:
         return np.exp(np.clip(total - total.max(1, keepdims=True), -30, 0))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and mean probability of each text; ``und`` and 0 without letters."""
+        """Language and mean probability of each text; ``und`` and 0 without letters, or if no language was learned."""
         words = [WORD.findall(t.lower()) if t else [] for t in texts]
         sizes = np.array([len(w) for w in words])
         full = np.flatnonzero(sizes)
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if len(full):
+        if len(full) and self.labels:
             starts = np.cumsum(sizes[full]) - sizes[full]
             rows = self.word_rows([w for ws in words for w in ws])
             first = np.zeros(len(rows), bool)
@@ -182,7 +182,10 @@ def fit_on(docs: DataFrame, rows: int = 2000, chars: int = 2000) -> LanguageMode
     place = F.xxhash64("doc_id")
     stretch = F.substring("text", F.pmod(place, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1, F.lit(chars))
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = labelled.select("lang", stretch.alias("stretch"), place.alias("place")).orderBy("place", "lang", "stretch").limit(rows)
+    # Hashes are even, so about twice ``rows`` lie under this bound; what reaches the driver doesn't grow with the table.
+    bound = int(2**64 * min(1.0, (2 * rows + 100) / max(labelled.count(), 1))) - 2**63 - 1
+    low = labelled.select("lang", stretch.alias("stretch"), place.alias("place")).filter(F.col("place") <= bound)
+    sample = low.orderBy("place", "lang", "stretch").limit(rows)
     return fit([(r["lang"], r["stretch"]) for r in sample.collect()])
 
 

@@ -125,3 +125,16 @@ def test_pipeline_stages_take_effect(spark, data_dir, scale):
     leaked = {r["doc_id"] for r in jobs.find_benchmark_leaks(spark, folder).collect()}
     copies = {r["doc_id"] for r in jobs.group_near_duplicates(spark, folder).filter("not kept").collect()}
     assert kept and not set(kept) & (leaked | copies)
+
+
+def test_language_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = docs.select(language.identify(docs, language.fit_on(docs)).alias("p")).select("p.*").collect()
+    assert [tuple(r) for r in found] == [("und", 0.0), ("und", 0.0)]
+
+
+def test_mixing_stage_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "a few words", "web", 999, "x") for i in range(20)], "doc_id long, text string, source string, size int, copies string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {(r["size"], r["copies"]) for r in mixed.collect()} == {(999, "x")}
