@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunvault.llm import language, leaks, mixing, neardup, sharding
+from sunvault.llm.text import words
 from sunvault.session import fresh_dir, work_dir
 from sunvault.sources.tables import read_table
 
@@ -40,8 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's weight asks; repeated rows are wanted copies."""
-    mixed = mixing.mix_sources(docs).filter("copies > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # The documents travel as one value, so that their own columns can't clash with those of the mix.
+    whole = docs.select("doc_id", "source", F.struct("*").alias("doc"))
+    mixed = mixing.mix_sources(whole, size=F.size(words(F.col("doc.text"))).cast("bigint")).filter("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
