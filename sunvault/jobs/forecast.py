@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunvault.operators import forecast as fc
-from sunvault.operators import messages
+from sunvault.operators import messages, sphere
 from sunvault.plans import forecast as plans
-from sunvault.session import ensure_utc, fresh_dir
+from sunvault.session import ensure_utc, fresh_dir, work_dir
 from sunvault.sources.tables import read_table
 
 UTC = timezone.utc
@@ -167,3 +167,19 @@ def site_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def pack_grid_tiles(spark: SparkSession, root: str) -> DataFrame:
     """ICON-EU fields packed into dense blocks of 37 steps, 21 rows and 18 columns."""
     return messages.pack_grid_tiles(_messages(spark, root, "icon_eu")).drop("model")
+
+
+def site_nearest_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The cell of the unstructured global grid nearest to each solar system."""
+    ensure_utc(spark)
+    work_dir(spark)
+    sites = read_table(spark, root, "pv_systems").select("ss_id", "latitude_rounded", "longitude_rounded")
+    return sphere.nearest_cells(sites, read_table(spark, root, "grid_cells"), "latitude_rounded", "longitude_rounded")
+
+
+def regrid_global_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the unstructured global forecast on a regular grid of 4 degrees."""
+    cells, grid = _cells(spark, root, "icon_global"), read_table(spark, root, "grid_cells")
+    work_dir(spark)
+    rows, _ = plans.icon_run(cells, grid, fresh_dir(spark, "nwp-runs"))
+    return sphere.regrid(rows, grid, ["init_time", "step_hours", "variable", "pressure_hpa"])

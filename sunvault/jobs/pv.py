@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sunvault.functions import geo, paths, timeops
 from sunvault.operators import pv
+from sunvault.plans import history
 from sunvault.plans import pv as pv_plans
 from sunvault.session import ensure_utc, fresh_dir
 from sunvault.sources.tables import read_table
@@ -220,6 +221,13 @@ def feed_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
     return pv.refetch_plan(read_table(spark, root, "api_responses"))
 
 
+def feed_gap_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest time ranges from November 2023 to February 2024 that the feed has yet to answer."""
+    ensure_utc(spark)
+    span = datetime(2023, 11, 1, 12, tzinfo=UTC), datetime(2024, 3, 1, 12, tzinfo=UTC)
+    return pv.feed_gap_ranges(read_table(spark, root, "api_responses"), *span)
+
+
 def stale_archive_windows(spark: SparkSession, root: str) -> DataFrame:
     """Monthly windows stored before 10 February 2024 that readings fetched since then add to or correct."""
     readings, systems = _inputs(spark, root)
@@ -233,3 +241,30 @@ def project_osgb(spark: SparkSession, root: str) -> DataFrame:
         "ss_id", "latitude_rounded", "longitude_rounded"
     ).distinct()
     return geo.wgs84_to_osgb(systems, "latitude_rounded", "longitude_rounded")
+
+
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of every owner reading, and when: corrections are merged into the windows that they touch.
+
+    Readings fetched by 10 January 2024 are stored first, the later ones merged into them.
+    """
+    readings, systems = _inputs(spark, root)
+    archive_root = fresh_dir(spark, "reading-history")
+    late = F.col("fetched_at") >= F.lit(datetime(2024, 1, 10, tzinfo=UTC))
+    for arrived in (readings.where(~late), readings.where(late)):
+        history.merge_readings(arrived, systems, archive_root)
+    return history.reading_history(spark, archive_root)
+
+
+def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the 5-minute archive: one was committed for each month in which readings were fetched."""
+    readings, systems = _inputs(spark, root)
+    archive_root = fresh_dir(spark, "reading-versions")
+    fetched = timeops.calendar_month("fetched_at")
+    owned = pv.prepared_owner_readings(readings, systems, 5).select(fetched.alias("month")).distinct()
+    for month in sorted(r["month"] for r in owned.collect()):
+        # A plain range, so that the files' statistics skip the other months.
+        first = month.replace(tzinfo=UTC) if month.tzinfo is None else month
+        in_month = pv.in_window("fetched_at", first, first + relativedelta(months=1))
+        history.commit_readings(readings.where(in_month), systems, archive_root, 5)
+    return history.version_report(spark, archive_root)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunvault import specs
@@ -184,18 +184,22 @@ def union_chunks(chunks: list[DataFrame]) -> DataFrame:
     return out
 
 
+def with_usability(responses: DataFrame) -> DataFrame:
+    """Triage responses further: an ``ok`` one whose body can't be parsed is ``unparsable``.  A header alone will do."""
+    lines, header = _csv_layout(F.col("body"))
+    problem = _csv_problem(lines, header, ("ss_id", "date", "generation_wh"))
+    outcome = F.when((F.col("outcome") == "ok") & problem.isNotNull(), "unparsable").otherwise(F.col("outcome"))
+    return triage_responses(responses).withColumn("outcome", outcome)
+
+
 def refetch_plan(responses: DataFrame) -> DataFrame:
     """Feed requests without any usable answer, with their endpoint, number of tries and outcomes.
 
-    A request is a period and its time range.  An answer is usable if it is free of errors and its body parses; a header
-    alone will do.  Requests of unsupported periods are left out.
+    A request is a period and its time range.  Requests of unsupported periods are left out.
     """
-    known = triage_responses(responses.where(F.col("period_mins").isin(*specs.FEED_ENDPOINTS)))
-    lines, header = _csv_layout(F.col("body"))
-    problem = _csv_problem(lines, header, ("ss_id", "date", "generation_wh"))
-    outcome = F.when((F.col("outcome") == "ok") & problem.isNotNull(), "unparsable").otherwise(F.col("outcome"))
+    known = with_usability(responses.where(F.col("period_mins").isin(*specs.FEED_ENDPOINTS)))
     request = ["period_mins", "start_at", "end_at"]
-    tried = known.select(*request, outcome.alias("outcome")).groupBy(*request).agg(
+    tried = known.select(*request, "outcome").groupBy(*request).agg(
         F.count(F.lit(1)).alias("tries"),
         F.sort_array(F.collect_set("outcome")).alias("outcomes"),
     )
@@ -205,6 +209,47 @@ def refetch_plan(responses: DataFrame) -> DataFrame:
     return tried.where(~F.array_contains("outcomes", "ok")).select(*request, endpoint.alias("endpoint"), "tries", "outcomes")
 
 
+def gap_ranges(covered: DataFrame, start: datetime, end: datetime, keys: DataFrame) -> DataFrame:
+    """The fewest half-open ranges ``start_at`` to ``end_at`` of a span that no range of ``covered`` covers, for each of ``keys``.
+
+    ``covered`` has the columns of ``keys``, ``start_at`` and ``end_at``; its ranges may overlap, repeat or reach beyond the span.  They are cut at midnight,
+    so that each day finds its own gaps whatever a key's number of ranges.  Only gaps that touch midnight, two a day at most, are then joined across days.
+    """
+    key = keys.columns
+    day = F.make_dt_interval(F.lit(1))
+    low, high = F.lit(start), F.lit(end)
+    days = F.sequence(F.date_trunc("day", low), F.date_trunc("day", high), day)
+    # An empty range at the start of each day stands for days that nothing covers.
+    calendar = keys.select(*key, F.explode(days).alias("day")).select("*", F.col("day").alias("start_at"), F.col("day").alias("end_at"))
+    cut = covered.select(*key, F.greatest("start_at", low).alias("start_at"), F.least("end_at", high).alias("end_at")).where("start_at < end_at").distinct()
+    dealt = cut.withColumn("day", F.explode(F.sequence(F.date_trunc("day", "start_at"), F.date_trunc("day", "end_at"), day)))
+    in_day = dealt.unionByName(calendar).select(
+        *key, "day", F.greatest("start_at", "day", low).alias("start_at"), F.least("end_at", F.col("day") + day).alias("end_at")
+    )
+    order = Window.partitionBy(*key, "day").orderBy("start_at", "end_at")
+    reach = F.max(F.greatest("end_at", "start_at")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.coalesce(F.lead("start_at").over(order), F.least(F.col("day") + day, high))
+    gaps = in_day.select(*key, reach.alias("start_at"), following.alias("end_at")).where("start_at < end_at")
+
+    at_midnight = (F.col("start_at") == F.date_trunc("day", "start_at")) | (F.col("end_at") == F.date_trunc("day", "end_at"))
+    along = Window.partitionBy(*key).orderBy("start_at")
+    parts = gaps.where(at_midnight).withColumn("new", F.coalesce(F.col("start_at") != F.lag("end_at").over(along), F.lit(True)).cast("int"))
+    joined = parts.withColumn("run", F.sum("new").over(along)).groupBy(*key, "run").agg(F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"))
+    return gaps.where(~at_midnight).unionByName(joined.drop("run"))
+
+
+def feed_gap_ranges(responses: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The fewest ranges to fetch for which no response of a feed period was usable.
+
+    Requests count if both bounds are real times like ``2024-01-31T12:00:00`` and the end is later.
+    """
+    bounds = [F.when(F.substring(c, 11, 1) == "T", timeops.parse_naive_utc(c)).alias(c) for c in ("start_at", "end_at")]
+    usable = with_usability(responses).where("outcome = 'ok'").select("period_mins", *bounds).where("start_at < end_at")
+    periods = responses.sparkSession.createDataFrame([(p,) for p in specs.PV_PERIODS], "period_mins int")
+    known = usable.where(F.col("period_mins").isin(*specs.PV_PERIODS))
+    return gap_ranges(known, start, end, periods)
+
+
 def stale_windows(readings: DataFrame, systems: DataFrame, stored_before: datetime, owner: str = specs.PV_OWNER) -> DataFrame:
     """Stored monthly windows of both feeds that later rows add to or correct.
 
