@@ -34,9 +34,12 @@ def rescale(channel: str | Column, v: str | Column) -> Column:
     Computed in double.  A null, or a channel without bounds, gives null; it is never clipped (``least`` and
     ``greatest`` would turn it into a bound).
     """
-    x = nan_to_null(v)
-    lo, hi = channel_bound(channel, 0), channel_bound(channel, 1)
-    scaled = (x - lo) / (hi - lo)
+    return rescale_between(v, channel_bound(channel, 0), channel_bound(channel, 1))
+
+
+def rescale_between(v: str | Column, lo: Column, hi: Column) -> Column:
+    """:func:`rescale` with given bounds."""
+    scaled = (nan_to_null(v) - lo) / (hi - lo)
     return F.when(scaled.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))).cast("float")
 
 

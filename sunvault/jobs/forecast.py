@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sunvault.operators import forecast as fc
 from sunvault.operators import messages, sphere
 from sunvault.plans import forecast as plans
+from sunvault.plans import places
 from sunvault.session import ensure_utc, fresh_dir, work_dir
 from sunvault.sources.tables import read_table
 
@@ -183,3 +184,13 @@ def regrid_global_forecast(spark: SparkSession, root: str) -> DataFrame:
     work_dir(spark)
     rows, _ = plans.icon_run(cells, grid, fresh_dir(spark, "nwp-runs"))
     return sphere.regrid(rows, grid, ["init_time", "step_hours", "variable", "pressure_hpa"])
+
+
+def fleet_area_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Global forecasts around the solar fleet, one grid step beyond it, read from an archive that is stored by place."""
+    merged = messages.merged_points(_messages(spark, root, "gfs")).where("not conflict")
+    east = F.when(F.col("longitude") >= 180, F.col("longitude") - 360).otherwise(F.col("longitude"))
+    points = merged.select(*messages.FIELD[1:], "y", "x", "latitude", east.alias("longitude"), F.col("value").cast("float").alias("value"))
+    stored = fresh_dir(spark, "forecasts-by-place")
+    places.store_by_place(points, stored)
+    return places.read_area(spark, stored, places.fleet_area(read_table(spark, root, "pv_systems"), margin=4.0))

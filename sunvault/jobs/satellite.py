@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sunvault import specs
 from sunvault.functions import timeops
 from sunvault.operators import satellite as sat
+from sunvault.plans import blocks as block_plans
 from sunvault.plans import satellite as plans
 from sunvault.session import ensure_utc, fresh_dir
 from sunvault.sources.tables import read_table
@@ -150,8 +151,9 @@ def flatten_channel_attrs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serialize_attrs(spark: SparkSession, root: str) -> DataFrame:
-    """Image metadata as storable text values."""
-    return sat.serialize_attrs(_images(spark, root))
+    """Image attributes and the decoder's typed metadata as storable text values, one map per image."""
+    typed = sat.serialize_metadata(read_table(spark, root, "scan_metadata"))
+    return sat.merge_attrs(sat.serialize_attrs(_images(spark, root)), typed)
 
 
 def pixel_lonlat(spark: SparkSession, root: str) -> DataFrame:
@@ -199,3 +201,12 @@ def append_scans(spark: SparkSession, root: str) -> DataFrame:
         F.to_timestamp(F.concat(F.col("month"), F.lit("-01 00:00:00"))).alias("month_start"),
         *plans.ARCHIVE_COLUMNS,
     )
+
+
+def scan_block_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every scan of every satellite as pixel blocks; the months up to January 2024 are archived first, then all that is new."""
+    products, images = _products(spark, root), _images(spark, root)
+    archive_root = fresh_dir(spark, "scan-blocks")
+    block_plans.append_blocks(products.where(F.col("sensing_start") < F.lit(JANUARY[1])), images, archive_root)
+    block_plans.append_blocks(products, images, archive_root)
+    return block_plans.read_blocks(spark, archive_root)

@@ -1,13 +1,11 @@
 -- GFS step files per run the landing area has started to receive.
 WITH runs AS (
-    SELECT DISTINCT m.model, r.init_time
+    SELECT DISTINCT dataset AS model, init_time
     FROM (
-        SELECT try_strptime(coalesce(
-                   nullif(regexp_extract(path, '^gfs/\d{4}/\d{8}/gfs\.0p25\.(\d{10})\.f\d{3}\.grib2$', 1), ''),
-                   nullif(regexp_extract(path, '^icon/eu/(\d{10})/', 1), '')), '%Y%m%d%H') AS init_time
-        FROM landed_files
-    ) r, (VALUES ('gfs'), ('icon')) m(model)
-    WHERE r.init_time IS NOT NULL
+        SELECT dataset, timezone('UTC', start_at::TIMESTAMPTZ) AS s, timezone('UTC', end_at::TIMESTAMPTZ) AS e,
+               unnest(generate_series(date_trunc('day', s), e, INTERVAL 6 HOUR)) AS init_time
+        FROM backfill_orders WHERE dataset IN ('gfs', 'icon')
+    ) WHERE init_time >= s AND init_time < e
 ),
 gfs AS (
     SELECT 'gfs' AS dataset, init_time,
@@ -27,12 +25,14 @@ icon AS (
            || '.grib2.bz2' AS target
     FROM runs, fields, (SELECT unnest(generate_series(0, 78)) AS s) WHERE model = 'icon'
 ),
-have AS (SELECT DISTINCT path FROM landed_files WHERE size_bytes > 0),
+have AS (SELECT DISTINCT path FROM landing_index WHERE size_bytes > 0),
 weeks AS (
-    SELECT unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS week_start
-    FROM (SELECT try_strptime(regexp_extract(path, '^cams/(\d{8})-(\d{8})_(.+)\.nc\.zip$', 1), '%Y%m%d') AS w FROM landed_files)
-    WHERE w IS NOT NULL
-    HAVING count(w) > 0
+    SELECT DISTINCT week_start
+    FROM (
+        SELECT timezone('UTC', start_at::TIMESTAMPTZ) AS s, timezone('UTC', end_at::TIMESTAMPTZ) AS e,
+               unnest(generate_series(date_trunc('day', s), e, INTERVAL 1 DAY)) AS week_start
+        FROM backfill_orders WHERE dataset = 'cams'
+    ) WHERE week_start >= s AND week_start < e AND dayofweek(week_start) = 0
 ),
 cams AS (
     SELECT 'cams' AS dataset, week_start AS init_time, variable,

@@ -1,13 +1,11 @@
 -- Per forecast run: files landed and missing, bytes and state.
 WITH runs AS (
-    SELECT DISTINCT m.model, r.init_time
+    SELECT DISTINCT dataset AS model, init_time
     FROM (
-        SELECT try_strptime(coalesce(
-                   nullif(regexp_extract(path, '^gfs/\d{4}/\d{8}/gfs\.0p25\.(\d{10})\.f\d{3}\.grib2$', 1), ''),
-                   nullif(regexp_extract(path, '^icon/eu/(\d{10})/', 1), '')), '%Y%m%d%H') AS init_time
-        FROM landed_files
-    ) r, (VALUES ('gfs'), ('icon')) m(model)
-    WHERE r.init_time IS NOT NULL
+        SELECT dataset, timezone('UTC', start_at::TIMESTAMPTZ) AS s, timezone('UTC', end_at::TIMESTAMPTZ) AS e,
+               unnest(generate_series(date_trunc('day', s), e, INTERVAL 6 HOUR)) AS init_time
+        FROM backfill_orders WHERE dataset IN ('gfs', 'icon')
+    ) WHERE init_time >= s AND init_time < e
 ),
 gfs AS (
     SELECT 'gfs' AS dataset, init_time,
@@ -27,7 +25,7 @@ icon AS (
            || '.grib2.bz2' AS target
     FROM runs, fields, (SELECT unnest(generate_series(0, 78)) AS s) WHERE model = 'icon'
 ),
-have AS (SELECT DISTINCT path FROM landed_files WHERE size_bytes > 0),
+have AS (SELECT DISTINCT path FROM landing_index WHERE size_bytes > 0),
 targets AS (SELECT dataset, init_time, target FROM gfs UNION ALL SELECT dataset, init_time, target FROM icon),
 st AS (SELECT t.dataset, t.init_time, CASE WHEN regexp_replace(t.target, '\.bz2$', '') IN (SELECT path FROM have) THEN 'present'
             WHEN t.target IN (SELECT path FROM have) THEN 'compressed_only'
@@ -44,7 +42,7 @@ names AS (
         SELECT dataset, init_time, regexp_replace(target, '\.bz2$', '') FROM targets WHERE suffix(target, '.bz2')
     )
 ),
-bytes AS (SELECT n.dataset, n.init_time, sum(f.size_bytes) AS total_bytes FROM names n JOIN landed_files f USING (path) GROUP BY ALL)
+bytes AS (SELECT n.dataset, n.init_time, sum(f.size_bytes) AS total_bytes FROM names n JOIN landing_index f USING (path) GROUP BY ALL)
 SELECT c.dataset AS model, timezone('UTC', c.init_time) AS init_time, c.files_landed, c.files_missing,
        CAST(coalesce(b.total_bytes, 0) AS BIGINT) AS total_bytes,
        CASE WHEN c.files_landed = 0 THEN 'not yet available' WHEN c.files_missing = 0 THEN 'complete' ELSE 'partial' END AS state

@@ -15,6 +15,7 @@ from datetime import datetime
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sunvault import specs
 from sunvault.functions import geo, pixels, timeops
@@ -465,6 +466,37 @@ def serialize_attrs(images: DataFrame) -> DataFrame:
     )
 
 
+def storable(name: str, kind: T.DataType) -> Column:
+    """A typed column as text: ``True`` or ``False``, ISO 8601 times with a fraction only if they have one, JSON for nested values."""
+    value = F.col(name)
+    if isinstance(kind, T.BooleanType):
+        return F.when(value, "True").when(~value, "False")
+    if isinstance(kind, T.TimestampType | T.TimestampNTZType):
+        whole = value == F.date_trunc("second", value)
+        return F.when(whole, F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    if isinstance(kind, T.MapType | T.StructType | T.ArrayType):
+        return F.to_json(value)
+    return value.cast("string")
+
+
+def serialize_metadata(metadata: DataFrame, keys: tuple[str, ...] = ("product_id", "channel")) -> DataFrame:
+    """Every column of typed ``metadata`` besides ``keys`` as text, in one map per row; nulls have no entry and copies are dropped."""
+    fields = [f for f in metadata.schema if f.name not in keys]
+    entries = F.array(*[F.struct(F.lit(f.name).alias("key"), storable(f.name, f.dataType).alias("value")) for f in fields])
+    # Maps can't be compared, their entries can: copies go before the map is made.
+    rows = metadata.select(*keys, F.filter(entries, lambda e: e["value"].isNotNull()).alias("entries")).distinct()
+    return rows.select(*keys, F.map_from_entries("entries").alias("attrs"))
+
+
+def merge_attrs(texts: DataFrame, typed: DataFrame) -> DataFrame:
+    """One map per image from both; of a key in both, the typed value counts."""
+    none = F.create_map().cast("map<string,string>")
+    both = texts.join(typed.withColumnRenamed("attrs", "_typed"), ["product_id", "channel"], "full")
+    known = F.coalesce("_typed", none)
+    rest = F.map_filter(F.coalesce("attrs", none), lambda k, _: ~F.map_contains_key(known, k))
+    return both.select("product_id", "channel", F.map_concat(rest, known).alias("attrs"))
+
+
 def _nearest_index(at: Column, grid: str, first: str, step: str, size: str) -> Column:
     """Index on a regular axis whose coordinate is nearest to ``at``; of two as near, the smaller."""
     first, step, last = F.col(f"{grid}.{first}"), F.col(f"{grid}.{step}"), F.col(f"{grid}.{size}") - 1

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunvault.operators import landing
+from sunvault.sources import archive
+from sunvault.sources.tables import SCHEMAS
 
 
 @dataclass
@@ -47,3 +49,19 @@ def complete_weeks(
     fetched = fetched.checkpoint()
     land(fetched, landing_root)
     return WeekResult(report, fetched.drop("content"))
+
+
+def complete_from_answers(manifest: DataFrame, files: DataFrame, answers: DataFrame, landing_root: str) -> DataFrame:
+    """Land each missing target of ``manifest`` whose provider has answered in full; report the weeks as they are then.
+
+    ``files`` is the index of what has landed before.  Fetched files are stored under ``landing_root``, a part of the same landing area, and count
+    from then on: a second run fetches nothing that is held.  Targets that their provider doesn't know stay missing.
+    """
+    spark = manifest.sparkSession
+    landed = archive.read_or_empty(spark, landing_root, SCHEMAS["landed_files"]).select("path", "size_bytes")
+    known = files.select("path", "size_bytes").unionByName(landed)
+    land(landing.fetch_answers(answers.join(manifest.select("target"), "target", "left_semi"), known), landing_root)
+    landed = archive.read_or_empty(spark, landing_root, SCHEMAS["landed_files"]).select("path", "size_bytes")
+    return landing.cams_weekly_archive(manifest, files.select("path", "size_bytes").unionByName(landed)).select(
+        "week_start", "held", "missing", "total_bytes", "complete"
+    )

@@ -31,6 +31,10 @@ SCHEMAS = {
     "dlon double, values array<float>",
     "provider_files": "target string, dataset string, source_url string, content_length bigint, "
     "replies array<struct<status int, body binary>>",
+    "backfill_orders": "order_id bigint, dataset string, start_at timestamp, end_at timestamp",
+    "landing_index": "path string, size_bytes bigint, modified_at timestamp",
+    "scan_metadata": "product_id bigint, channel string, platform_name string, sensor string, reader string, start_time timestamp, "
+    "end_time timestamp, georef_offset_corrected boolean, orbital_parameters map<string,double>",
     "landed_files": "path string, size_bytes bigint, modified_at timestamp, content binary",
 }
 

@@ -23,12 +23,12 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 
     There is a row per version, window and piece, so the log is small and grows with the number of windows, not of rows.
     """
-    return archive.read_or_empty(spark, f"{root}/log", LOG_SCHEMA)
+    return archive.read_or_empty(spark, f"{root}/log", LOG_SCHEMA).where(F.col("piece").isNotNull())
 
 
 def latest_version(spark: SparkSession, root: str) -> int:
     """Number of the last committed version; 0 if there is none."""
-    return read_log(spark, root).agg(F.max("version")).first()[0] or 0
+    return archive.read_or_empty(spark, f"{root}/log", LOG_SCHEMA).agg(F.max("version")).first()[0] or 0
 
 
 def read_pieces(spark: SparkSession, root: str, schema: str, pieces: list[tuple[str, str]]) -> DataFrame:
@@ -74,7 +74,8 @@ def commit(rows: DataFrame, root: str, schema: str, replace: bool = False, merge
     if crowded:
         merged, _ = _write_piece(read_pieces(spark, root, schema, [(w, p) for w in crowded for p in held[w]]).drop("piece"), root)
         held.update({w: [merged] for w in crowded})
-    log = [(w, p, w in changed) for w, pieces in held.items() for p in pieces]
+    # A version without any window still has a line.
+    log = [(w, p, w in changed) for w, pieces in held.items() for p in pieces] or [(None, None, False)]
     path = f"{root}/log/version={before + 1}"
     spark.createDataFrame(log, "window string, piece string, changed boolean").coalesce(1).write.parquet(path)
     return before + 1

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "pv_systems", "pv_readings", "api_responses", "sat_products", "sat_images",
     "nwp_cells", "grid_cells", "landed_files", "decoded_fields", "provider_files",
+    "backfill_orders", "landing_index", "scan_metadata",
 ]
 
 

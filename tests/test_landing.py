@@ -122,3 +122,33 @@ def test_complete_weeks_fetches_only_missing_targets(spark):
     assert held not in {r["target"] for r in fetched}
     landed = spark.read.parquet(root)
     assert landed.count() == 17 and landed.where(F.col("size_bytes") != 10).count() == 0
+
+
+def test_ordered_runs_and_weeks(spark):
+    day = dt.datetime(2024, 3, 1)
+    hour = dt.timedelta(hours=1)
+    orders = spark.createDataFrame([
+        (1, "gfs", day + hour, day + 12 * hour), (2, "gfs", day + 6 * hour, day + 13 * hour), (3, "gfs", day + 48 * hour, day), (4, "icon", day, day),
+        (5, "cams", day, dt.datetime(2024, 3, 10)), (6, "icon", day - hour, day + hour),
+    ], "order_id long, dataset string, start_at timestamp, end_at timestamp")
+    runs = {d: sorted(r[0] for r in landing.ordered_runs(orders, d).collect()) for d in ("gfs", "icon")}
+    assert runs == {"gfs": [day + 6 * hour, day + 12 * hour], "icon": [day]}
+    assert [r[0] for r in landing.ordered_weeks(orders).collect()] == [dt.datetime(2024, 3, 3)]
+
+
+def test_a_second_run_fetches_nothing_that_is_held(spark):
+    from sunvault.plans import air
+
+    week = spark.createDataFrame([(dt.datetime(2023, 12, 31),)], "week_start timestamp")
+    manifest = landing.cams_manifest(week)
+    first, second, third = (r["target"] for r in manifest.orderBy("target").limit(3).collect())
+    # Made-up answers: one file arrives at the second request, one never does.
+    answers = spark.createDataFrame(
+        [(first, "cams", "u", 4, [(200, bytearray(b"1234"))]), (second, "cams", "u", 4, [(503, None), (200, bytearray(b"1234"))]), (third, "cams", "u", 4, [(404, None)])],
+        SCHEMAS["provider_files"],
+    )
+    index = spark.createDataFrame([(first, 9, dt.datetime(2024, 1, 9))], SCHEMAS["landing_index"])
+    root = tempfile.mkdtemp(prefix="sunvault-landing-")
+    reports = [air.complete_from_answers(manifest, index, answers, root).first() for _ in range(2)]
+    assert reports[0] == reports[1] and (reports[0]["held"], reports[0]["total_bytes"]) == (2, 13) and len(reports[0]["missing"]) == 16
+    assert [r["path"] for r in spark.read.parquet(root).collect()] == [second]

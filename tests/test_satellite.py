@@ -137,3 +137,30 @@ def test_resample_takes_the_nearest_pixel_and_the_smaller_of_two(spark):
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     keys = [line.split("[")[1].split("]")[0] for line in text.splitlines() if "Aggregate [" in line]
     assert keys and not any("pixels" in k for k in keys)
+
+
+def test_typed_metadata_becomes_text(spark):
+    import datetime as dt
+
+    from sunvault.sources.tables import SCHEMAS
+
+    start, end = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 3, 1, 12, 4, 9, 47039)
+    rows = [
+        (1, "HRV", "MSG-A", "seviri", None, start, end, True, {"projection_altitude": None}),
+        (1, "IR_108", "MSG-A", "seviri", "native", start, start, False, None),
+    ]
+    metadata = spark.createDataFrame([*rows, rows[0]], SCHEMAS["scan_metadata"])
+    got = {r["channel"]: r["attrs"] for r in sat.serialize_metadata(metadata).collect()}
+    assert got == {
+        "HRV": {
+            "platform_name": "MSG-A", "sensor": "seviri", "start_time": "2024-03-01T12:00:00", "end_time": "2024-03-01T12:04:09.047039",
+            "georef_offset_corrected": "True", "orbital_parameters": '{"projection_altitude":null}',
+        },
+        "IR_108": {
+            "platform_name": "MSG-A", "sensor": "seviri", "reader": "native", "start_time": "2024-03-01T12:00:00",
+            "end_time": "2024-03-01T12:00:00", "georef_offset_corrected": "False",
+        },
+    }
+    texts = spark.createDataFrame([(1, "HRV", {"sensor": "?", "units": "%"}), (2, "HRV", {"units": "K"})], "product_id long, channel string, attrs map<string,string>")
+    merged = {(r["product_id"], r["channel"]): r["attrs"] for r in sat.merge_attrs(texts, sat.serialize_metadata(metadata)).collect()}
+    assert merged[1, "HRV"] == {**got["HRV"], "units": "%"} and merged[2, "HRV"] == {"units": "K"} and len(merged) == 3

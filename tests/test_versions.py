@@ -39,6 +39,14 @@ def test_versions_stay_as_they_were_committed(spark):
     assert content(versions.read_version(spark, root, "n int", windows=["w1"])) == [("w1", 0)]
 
 
+def test_a_commit_without_rows_is_a_version(spark):
+    root = tempfile.mkdtemp(prefix="sunvault-versions-")
+    nothing = spark.createDataFrame([], "window string, n int")
+    assert [versions.commit(nothing, root, "n int") for _ in range(2)] == [1, 2]
+    assert versions.commit(spark.createDataFrame([("a", 1)], "window string, n int"), root, "n int") == 3
+    assert content(versions.read_version(spark, root, "n int", 2)) == [] and content(versions.read_version(spark, root, "n int")) == [("a", 1)]
+
+
 def test_an_interrupted_commit_is_invisible(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="sunvault-versions-")
     rows = spark.createDataFrame([("a", 1)], "window string, n int")
