@@ -12,6 +12,7 @@ from sunvault.operators import messages, sphere
 from sunvault.plans import forecast as plans
 from sunvault.plans import places
 from sunvault.session import ensure_utc, fresh_dir, work_dir
+from sunvault.sources.archive import set_aside
 from sunvault.sources.tables import read_table
 
 UTC = timezone.utc
@@ -49,21 +50,24 @@ def merge_variables(spark: SparkSession, root: str) -> DataFrame:
     cells = _cells(spark, root, "gfs", datetime(2024, 1, 1, tzinfo=UTC)).where(
         F.col("level_type") == "heightAboveGround"
     )
-    merged, _ = fc.merge_variables(cells, ["t2m", "d2m", "r2", "u10", "v10"], ["step_hours", "cell"])
+    merged, conflicts = fc.merge_variables(cells, ["t2m", "d2m", "r2", "u10", "v10"], ["step_hours", "cell"])
+    set_aside(conflicts, fresh_dir(spark, "merged-variables"), "conflicts")
     return merged
 
 
 def merge_surface_and_levels(spark: SparkSession, root: str) -> DataFrame:
     """The first ICON run's surface and pressure fields in one row per step and cell."""
     cells = _cells(spark, root, "icon_global", datetime(2024, 1, 1, tzinfo=UTC))
-    rows, _ = fc.merge_surface_and_levels(cells, ["step_hours", "cell"])
+    rows, conflicts = fc.merge_surface_and_levels(cells, ["step_hours", "cell"])
+    set_aside(conflicts, fresh_dir(spark, "merged-levels"), "conflicts")
     return rows
 
 
 def attach_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """ICON rows with the latitude and longitude of their cell."""
     cells = _cells(spark, root, "icon_global").select(*CELL_COLUMNS)
-    rows, _ = fc.attach_coordinates(cells, read_table(spark, root, "grid_cells"))
+    rows, orphans = fc.attach_coordinates(cells, read_table(spark, root, "grid_cells"))
+    set_aside(orphans, fresh_dir(spark, "located-cells"), "no_coordinates")
     return rows.select(*CELL_COLUMNS, "latitude", "longitude")
 
 
@@ -105,7 +109,8 @@ def run_completeness_report(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_tiles(spark: SparkSession, root: str) -> DataFrame:
     """ICON fields packed into dense blocks of 100 cells."""
-    tiles, _ = fc.pack_tiles(_cells(spark, root, "icon_global"), 100)
+    tiles, conflicts = fc.pack_tiles(_cells(spark, root, "icon_global"), 100)
+    set_aside(conflicts, fresh_dir(spark, "tiles"), "conflicts")
     return tiles
 
 
@@ -113,6 +118,7 @@ def gfs_run_assembly(spark: SparkSession, root: str) -> DataFrame:
     """The 1 January 06:00 GFS run merged, named and ordered, stored as its own partition."""
     cells = _cells(spark, root, "gfs", datetime(2024, 1, 1, 6, tzinfo=UTC))
     result = plans.write_forecast_runs(cells, fresh_dir(spark, "nwp-runs"))
+    set_aside(result.conflicts, fresh_dir(spark, "nwp-reports"), "conflicts")
     return result.assembled.select(
         "init_time", "step_hours", "step_index", "variable", "pressure_hpa", "level_index", "cell", "value"
     )
@@ -121,7 +127,10 @@ def gfs_run_assembly(spark: SparkSession, root: str) -> DataFrame:
 def icon_run_assembly(spark: SparkSession, root: str) -> DataFrame:
     """The first ICON run stacked, merged and located, stored as its own partition."""
     cells = _cells(spark, root, "icon_global", datetime(2024, 1, 1, tzinfo=UTC))
-    rows, _ = plans.icon_run(cells, read_table(spark, root, "grid_cells"), fresh_dir(spark, "nwp-runs"))
+    rows, left_out = plans.icon_run(cells, read_table(spark, root, "grid_cells"), fresh_dir(spark, "nwp-runs"))
+    reports = fresh_dir(spark, "nwp-reports")
+    for name, part in left_out.items():
+        set_aside(part, reports, name)
     return rows.select(
         "init_time", "step_hours", "variable", "pressure_hpa", "cell", "latitude", "longitude", "value"
     )

@@ -18,6 +18,7 @@ from sunvault.operators import pv
 from sunvault.plans import history
 from sunvault.plans import pv as pv_plans
 from sunvault.session import ensure_utc, fresh_dir
+from sunvault.sources.archive import set_aside
 from sunvault.sources.tables import read_table
 
 UTC = timezone.utc
@@ -114,9 +115,10 @@ def pv_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
     """January 2024 of the main owner's 5-minute readings as a stored window."""
     readings, systems = _inputs(spark, root)
     start = datetime(2024, 1, 1, 12, tzinfo=UTC)
-    return pv_plans.pv_monthly_archive(
-        readings, systems, fresh_dir(spark, "pv-archive"), 5, start
-    ).rows
+    archive_root = fresh_dir(spark, "pv-archive")
+    result = pv_plans.pv_monthly_archive(readings, systems, archive_root, 5, start)
+    set_aside(result.rejects, archive_root, "rejected-dates")
+    return result.rows
 
 
 def pv_yearly_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +204,8 @@ def triage_responses(spark: SparkSession, root: str) -> DataFrame:
 def ingest_csv_responses(spark: SparkSession, root: str) -> DataFrame:
     """Reading rows parsed from the usable feed responses."""
     ensure_utc(spark)
-    rows, _ = pv.ingest_csv_responses(read_table(spark, root, "api_responses"))
+    rows, rejects = pv.ingest_csv_responses(read_table(spark, root, "api_responses"))
+    set_aside(rejects, fresh_dir(spark, "feed"), "rejects")
     return rows
 
 

@@ -13,6 +13,7 @@ from sunvault.operators import satellite as sat
 from sunvault.plans import blocks as block_plans
 from sunvault.plans import satellite as plans
 from sunvault.session import ensure_utc, fresh_dir
+from sunvault.sources.archive import set_aside
 from sunvault.sources.tables import read_table
 
 UTC = timezone.utc
@@ -78,6 +79,7 @@ def scan_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_grid(spark: SparkSession, root: str) -> DataFrame:
     """One row per pixel of every valid image."""
+    set_aside(sat.image_rejects(_images(spark, root)).distinct(), fresh_dir(spark, "pixels"), "rejects")
     return _pixels(spark, root).select(*sat.PIXEL_COLUMNS)
 
 
@@ -169,22 +171,25 @@ def resample_nearest(spark: SparkSession, root: str) -> DataFrame:
     return sat.resample_nearest(images, "HRV", specs.NON_HRV_CHANNELS, 3000.0)
 
 
-def satellite_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
-    """January 2024 of RSS non-HRV scans, rescaled and rounded to half precision."""
-    rows, _ = plans.satellite_monthly_archive(
-        _products(spark, root), _images(spark, root), fresh_dir(spark, "sat-archive"),
-        "rss", *JANUARY, band_set="nonhrv",
+def _january_of_rss(spark: SparkSession, root: str, band_set: str) -> DataFrame:
+    """Archive the month; products without one payload or with damaged images, and images that miss too many pixels, are reported beside it."""
+    archive_root = fresh_dir(spark, "sat-archive")
+    rows, result = plans.satellite_monthly_archive(
+        _products(spark, root), _images(spark, root), archive_root, "rss", *JANUARY, band_set=band_set
     )
+    set_aside(result.rejects, archive_root, "rejects")
+    set_aside(result.report, archive_root, "quality")
     return rows.select(*plans.ARCHIVE_COLUMNS)
 
 
+def satellite_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
+    """January 2024 of RSS non-HRV scans, rescaled and rounded to half precision."""
+    return _january_of_rss(spark, root, "nonhrv")
+
+
 def hrv_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
     """January 2024 of the RSS high-resolution visible channel, rescaled and rounded."""
-    rows, _ = plans.satellite_monthly_archive(
-        _products(spark, root), _images(spark, root), fresh_dir(spark, "sat-archive"),
-        "rss", *JANUARY, band_set="hrv",
-    )
-    return rows.select(*plans.ARCHIVE_COLUMNS)
+    return _january_of_rss(spark, root, "hrv")
 
 
 def append_scans(spark: SparkSession, root: str) -> DataFrame:

@@ -122,3 +122,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if is_missing(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def set_aside(rows: DataFrame, root: str, name: str) -> None:
+    """Store what a job leaves out of its result, with the reason, as table ``name`` next to what it keeps."""
+    rows.write.mode("append").option("compression", ARCHIVE_CODEC).parquet(f"{root}/{name}")
