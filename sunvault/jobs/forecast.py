@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunvault.operators import forecast as fc
-from sunvault.operators import messages, sphere
+from sunvault.operators import messages, skill, sphere
 from sunvault.plans import forecast as plans
-from sunvault.plans import places
+from sunvault.plans import history, places
 from sunvault.session import ensure_utc, fresh_dir, work_dir
 from sunvault.sources.archive import set_aside
 from sunvault.sources.tables import read_table
@@ -203,3 +203,19 @@ def fleet_area_forecasts(spark: SparkSession, root: str) -> DataFrame:
     stored = fresh_dir(spark, "forecasts-by-place")
     places.store_by_place(points, stored)
     return places.read_area(spark, stored, places.fleet_area(read_table(spark, root, "pv_systems"), margin=4.0))
+
+
+def forecast_skill_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the GFS forecasts were off per variable, pressure and lead time, against the later runs' starting values."""
+    keys = [*fc.RUN, "step_hours", "variable", "pressure_hpa", "cell"]
+    merged = fc.merge_values(fc.assembled_fields(_cells(spark, root, "gfs")), keys).where("not conflict")
+    return skill.forecast_skill(merged, ["variable", "pressure_hpa"], ["cell"])
+
+
+def solar_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every known reading of the main owner with the newest ICON-EU forecast that was available when it was taken."""
+    systems = read_table(spark, root, "pv_systems")
+    readings = history.latest_values(read_table(spark, root, "pv_readings"), systems).where(F.col("generation_wh").isNotNull())
+    return skill.pair_with_forecasts(readings, skill.weather_at_sites(site_forecasts(spark, root))).select(
+        "period_mins", *skill.SITE, "datetime_GMT", "generation_wh", "init_time", "valid_time", "weather"
+    )

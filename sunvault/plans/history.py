@@ -22,15 +22,25 @@ def _window_key() -> Column:
     return F.concat(F.date_format(timeops.month_start("datetime_GMT"), "yyyy-MM"), F.lit("-"), F.col("period_mins"), F.lit("min"))
 
 
+def _stamped(readings: DataFrame, systems: DataFrame, owner: str) -> DataFrame:
+    """The owner's readings of both feeds with their time; NaN is missing."""
+    rows = pv.owner_readings(readings.where(F.col("period_mins").isin(*specs.PV_PERIODS)), systems, owner)
+    stamped = rows.withColumn("datetime_GMT", timeops.parse_naive_utc("date")).where(F.col("datetime_GMT").isNotNull())
+    return stamped.withColumn("generation_wh", F.nanvl("generation_wh", F.lit(None).cast("double")))
+
+
 def fetched_values(readings: DataFrame, systems: DataFrame, owner: str = specs.PV_OWNER) -> DataFrame:
     """The owner's readings of both feeds: one value per reading and time of fetching.
 
     NaN is missing.  If rows fetched at once differ, the greatest value counts.  Copies are combined before the shuffle.
     """
-    rows = pv.owner_readings(readings.where(F.col("period_mins").isin(*specs.PV_PERIODS)), systems, owner)
-    stamped = rows.withColumn("datetime_GMT", timeops.parse_naive_utc("date")).where(F.col("datetime_GMT").isNotNull())
-    value = F.nanvl("generation_wh", F.lit(None).cast("double"))
-    return stamped.groupBy(*READING, "fetched_at").agg(F.max(value).alias("generation_wh"))
+    return _stamped(readings, systems, owner).groupBy(*READING, "fetched_at").agg(F.max("generation_wh").alias("generation_wh"))
+
+
+def latest_values(readings: DataFrame, systems: DataFrame, owner: str = specs.PV_OWNER) -> DataFrame:
+    """The owner's readings as they are known now: the value fetched last, by the rule of :func:`fetched_values`."""
+    last = F.max(F.struct("fetched_at", "generation_wh"))
+    return _stamped(readings, systems, owner).groupBy(*READING).agg(last.alias("last")).select(*READING, "last.generation_wh")
 
 
 def with_spans(fetched: DataFrame) -> DataFrame:
