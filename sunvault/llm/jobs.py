@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +103,13 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def replace_personal_data(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
-    """Every document's text with personal data replaced, and how many entities were."""
+def replace_personal_data(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document's text with personal data replaced, and how many entities were.
+
+    Without a ``key`` a secret one is drawn, so that nobody can compute the surrogates again; give one to get equal surrogates in several runs.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, key)
+    return surrogates.replace_personal_data(docs, key or secrets.token_hex(32))
 
 
 def encode_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
