@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunvault import specs
@@ -18,6 +18,9 @@ from sunvault.operators import forecast as fc
 FIELD = ["model", "init_time", "step_hours", "variable", "pressure_hpa"]
 GRID = ["ny", "nx", "lat_first", "lon_first", "dlat", "dlon"]
 POINT = ["y", "x", "latitude", "longitude"]
+SITE = ["ss_id", "latitude_rounded", "longitude_rounded"]
+#: Parts into which the rows of one key are dealt where many rows share few keys.
+PARTS = 64
 #: Steps, rows and columns of a tile.
 TILE = (37, 21, 18)
 
@@ -167,30 +170,73 @@ def site_points(sites: DataFrame, grids: DataFrame, limit: float) -> DataFrame:
     return near.where((F.col("_y.off") <= limit) & (F.col("_x.off") <= limit))
 
 
-def site_forecasts(messages: DataFrame, systems: DataFrame, limit: float = 0.5) -> DataFrame:
-    """Every field off pressure levels at the grid point nearest to each solar system.
+def _join_in_parts(few: DataFrame, many: DataFrame, keys: list[str], spread: list[str]) -> DataFrame:
+    """Inner join on ``keys`` that many rows share, such as one grid for all messages.
 
-    The nearest latitude counts first, then the nearest longitude.  Only the value of that point is read from a
-    message.  Conflicting values give null.
+    The rows of ``many`` are dealt to ``PARTS`` parts by their ``spread`` columns and ``few`` is repeated for each part, so that no
+    task gets all rows of a key.  The repeats are sorted and merged, as they are too many to be broadcast.
     """
-    site = ["ss_id", "latitude_rounded", "longitude_rounded"]
-    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in site[1:]]
-    sites = systems.select(*site).where(known[0] & known[1]).distinct()
-    surface = messages.where(~F.col("truncated") & F.col("pressure_hpa").isNull())
-    found = surface.join(site_points(sites, surface.select(*GRID).distinct(), limit), GRID).select(
-        *site,
-        *FIELD,
-        F.struct("_y.off", F.col("_x.off").alias("off_x"), "_y.at", F.col("_x.at").alias("at_x"), "_y.i", F.col("_x.i").alias("i_x")).alias("p"),
-        F.get("values", F.col("_y.i") * F.col("nx") + F.col("_x.i")).alias("value"),
+    part = F.pmod(F.xxhash64(*spread), F.lit(PARTS)).cast("int")
+    repeated = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return repeated.hint("merge").join(many.withColumn("_part", part), [*keys, "_part"]).drop("_part")
+
+
+def _surface(messages: DataFrame) -> DataFrame:
+    return messages.where(~F.col("truncated") & F.col("pressure_hpa").isNull())
+
+
+def site_spots(messages: DataFrame, systems: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Solar systems with the ``points`` nearest to them, one per grid and the best first, and their ``spot``.
+
+    The nearest latitude counts first, then the nearest longitude.  Sites with the same points are at one spot, named after
+    the first of them, and share every forecast.
+    """
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in SITE[1:]]
+    sites = systems.select(*SITE).where(known[0] & known[1]).distinct()
+    near = site_points(sites, _surface(messages).select(*GRID).distinct(), limit)
+    order = F.struct("_y.off", F.col("_x.off").alias("off_x"), "_y.at", F.col("_x.at").alias("at_x"), "_y.i", F.col("_x.i").alias("i_x"), *GRID)
+    places = F.transform(F.sort_array(F.collect_list(order)), lambda p: F.struct(
+        p["at"].alias("latitude"), p["at_x"].alias("longitude"), p["i"].alias("y"), p["i_x"].alias("x"), *[p[c].alias(c) for c in GRID]
+    ))
+    spot = F.min(F.struct(*SITE)).over(Window.partitionBy("points"))
+    return near.groupBy(*SITE).agg(places.alias("points")).withColumn("spot", spot)
+
+
+def spot_forecasts(messages: DataFrame, spots: DataFrame) -> DataFrame:
+    """Every field off pressure levels at each spot of :func:`site_spots`, from the best point that the field has.
+
+    Only the values of those points are read from a message.  Conflicting values give null.
+    """
+
+    def place(p: Column) -> Column:
+        return F.struct(*[p[c] for c in POINT])
+
+    # Grids may share a point; its values merge, so it has one rank.
+    rank = F.array_position(F.transform("points", place), place(F.col("_point")))
+    wanted = spots.select("spot", "points").distinct().select("spot", "points", F.explode("points").alias("_point")).select(
+        "spot", "_point.*", rank.alias("_rank")
+    )
+    field = ["spot", *FIELD[:4]]
+    found = _join_in_parts(wanted, _surface(messages).select(*FIELD[:4], *GRID, "values"), GRID, FIELD[:4]).select(
+        *field, "_rank", "latitude", "longitude", F.get("values", F.col("y") * F.col("nx") + F.col("x")).alias("value")
     )
-    merged = fc.merge_values(found, [*site, *FIELD, "p"])
-    best = merged.groupBy(*site, *FIELD).agg(F.min_by(F.struct("p", "value"), "p").alias("b"))
+    merged = fc.merge_values(found, [*field, "_rank", "latitude", "longitude"])
+    best = merged.groupBy(*field).agg(F.min_by(F.struct("latitude", "longitude", "value"), "_rank").alias("_best"))
     return best.select(
-        *site,
+        "spot",
         *FIELD[:3],
         (F.col("init_time") + F.make_dt_interval(F.lit(0), F.col("step_hours"))).alias("valid_time"),
         "variable",
-        F.col("b.p.at").alias("latitude"),
-        F.col("b.p.at_x").alias("longitude"),
-        F.col("b.value").alias("value"),
+        "_best.*",
     )
+
+
+def site_forecasts(messages: DataFrame, systems: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Every field off pressure levels at the grid point nearest to each solar system.
+
+    Fields are read and merged once per spot.  What the sites of a spot share is handed to them in the last step, whose
+    rows, one per site and field, are not moved again.
+    """
+    spots = site_spots(messages, systems, limit)
+    forecasts = spot_forecasts(messages, spots)
+    return _join_in_parts(spots.select(*SITE, "spot"), forecasts, ["spot"], FIELD[:4]).select(*SITE, *forecasts.columns[1:])

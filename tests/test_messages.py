@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
@@ -65,6 +66,41 @@ def test_sites_read_their_nearest_point(spark, decoded):
         assert found == {1: (50.0, 2.0, south + 2), 2: (50.0, 0.0, south), 4: (50.0, 2.0, south + 2)}
 
 
+def test_fields_are_read_once_for_all_sites_of_a_spot(spark, decoded):
+    sites = [(i, 50.0 + i % 4 / 10, 1.0 + i % 3 / 10) for i in range(60)] + [(60, 51.0, 1.0)]
+    systems = spark.createDataFrame(sites, "ss_id long, latitude_rounded double, longitude_rounded double")
+    fields = messages.named_messages(decoded([message(s, [float(s)] * 6, step=s) for s in range(20)]))
+    forecasts = messages.spot_forecasts(fields, messages.site_spots(fields, systems))
+    assert forecasts.count() == 2 * 20
+    found = messages.site_forecasts(fields, systems).collect()
+    assert {(r["ss_id"], r["step_hours"], r["value"]) for r in found} == {(i, s, float(s)) for i in range(61) for s in range(20)}
+    assert len(found) == 61 * 20
+
+
+def test_sites_take_the_best_point_among_several_grids(spark, decoded):
+    draw = random.Random(3)
+    grids = {"whole": (3, 50.0, 0.0), "shifted": (3, 50.25, 0.4), "part": (2, 50.0, 0.0)}
+    given = [(0, "whole"), (1, "shifted"), (2, "whole"), (2, "shifted"), (3, "whole"), (3, "part"), (4, "part"), (4, "shifted"), (4, "whole")]
+    rows, points = [], {}
+    for number, (step, grid) in enumerate(given):
+        nx, lat, lon = grids[grid]
+        cells = [draw.choice([None, 1.0, 2.0]) for _ in range(2 * nx)]
+        rows.append(message(number, cells, step=step, nx=nx, lat=lat, lon=lon))
+        for i, value in enumerate(cells):
+            points.setdefault(step, {}).setdefault((lat + i // nx, lon + i % nx, i // nx, i % nx), set()).add(value)
+    sites = [(i, 50 + draw.randrange(9) / 8, draw.randrange(16) / 8) for i in range(50)]
+    systems = spark.createDataFrame(sites, "ss_id long, latitude_rounded double, longitude_rounded double")
+    expected = set()
+    for site, lat, lon in sites:
+        for step, held in points.items():
+            best = min(held, key=lambda p: (abs(lat - p[0]), abs(lon - p[1]), p))
+            known = held[best] - {None}
+            expected.add((site, step, *best[:2], known.pop() if len(known) == 1 else None))
+    found = messages.site_forecasts(messages.named_messages(decoded(rows)), systems).collect()
+    assert len(found) == len(expected)
+    assert {(r["ss_id"], r["step_hours"], r["latitude"], r["longitude"], r["value"]) for r in found} == expected
+
+
 def test_stored_regions_stay_and_months_without_data_are_not_stored(spark, decoded, tmp_path):
     root = str(tmp_path / "regions")
     plans.regional_archive(messages.named_messages(decoded([])), root)
