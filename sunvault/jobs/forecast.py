@@ -216,6 +216,10 @@ def solar_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Every known reading of the main owner with the newest ICON-EU forecast that was available when it was taken."""
     systems = read_table(spark, root, "pv_systems")
     readings = history.latest_values(read_table(spark, root, "pv_readings"), systems).where(F.col("generation_wh").isNotNull())
-    return skill.pair_with_forecasts(readings, skill.weather_at_sites(site_forecasts(spark, root))).select(
+    fields = _messages(spark, root, "icon_eu")
+    spots = messages.site_spots(fields, systems)
+    weather = skill.weather_at_sites(messages.spot_forecasts(fields, spots), ["spot"])
+    placed = readings.join(spots.select(*skill.SITE, "spot"), "ss_id")
+    return skill.pair_with_forecasts(placed, weather, place=["spot"]).select(
         "period_mins", *skill.SITE, "datetime_GMT", "generation_wh", "init_time", "valid_time", "weather"
     )

@@ -31,20 +31,25 @@ def forecast_skill(values: DataFrame, field: list[str], place: list[str]) -> Dat
     )
 
 
-def weather_at_sites(forecasts: DataFrame) -> DataFrame:
-    """One row per site, run and valid time, with a map ``weather`` from variable to value; missing values are left out."""
+def weather_at_sites(forecasts: DataFrame, place: list[str] = SITE) -> DataFrame:
+    """One row per ``place``, run and valid time, with a map ``weather`` from variable to value; missing values are left out."""
     entry = F.when(F.col("value").isNotNull(), F.struct("variable", "value"))
-    return forecasts.groupBy(*SITE, "init_time", "valid_time").agg(F.map_from_entries(F.collect_list(entry)).alias("weather"))
+    return forecasts.groupBy(*place, "init_time", "valid_time").agg(F.map_from_entries(F.collect_list(entry)).alias("weather"))
 
 
-def pair_with_forecasts(readings: DataFrame, weather: DataFrame, delay_hours: int = 3, valid_hours: int = 3) -> DataFrame:
+def pair_with_forecasts(
+    readings: DataFrame, weather: DataFrame, delay_hours: int = 3, valid_hours: int = 3, place: list[str] = SITE
+) -> DataFrame:
     """Each reading with the newest forecast for its site that was available when it was taken.
 
+    ``weather`` is given per ``place``, which may be one that many sites share.  It meets the readings by those columns of
+    ``place`` that they have.  Readings without a site's position get it from ``weather``.
+
     A run is available ``delay_hours`` after its start, and what it says of a time holds for ``valid_hours`` from then on.  Of the newest
     run that suits, the latest valid time counts.  Readings without a suitable forecast are left out.
 
     Runs that a newer one replaces for all of a valid time's readings are dropped first.  Readings and forecasts then meet by
-    site and stretch of time, so no site's whole history comes together in one task.
+    place and stretch of time, so no place's whole history comes together in one task.
     """
     stretch = valid_hours * 3600
 
@@ -54,18 +59,20 @@ def pair_with_forecasts(readings: DataFrame, weather: DataFrame, delay_hours: in
     ready = F.col("init_time") + _hours(delay_hours)
     # Of the runs that are ready before the valid time, only the newest can be the best one.
     later = F.when(ready > F.col("valid_time"), F.col("init_time"))
-    useful = weather.where(ready < F.col("valid_time") + _hours(valid_hours)).groupBy(*SITE, "valid_time", later.alias("_later")).agg(
+    useful = weather.where(ready < F.col("valid_time") + _hours(valid_hours)).groupBy(*place, "valid_time", later.alias("_later")).agg(
         F.max_by(F.struct("init_time", "weather"), "init_time").alias("_run")
     )
     last = stretch * 1_000_000 - 1
     spread = useful.select(
-        *SITE, "valid_time", "_run.*", F.explode(F.sequence(number(F.col("valid_time")), number(F.col("valid_time"), last))).alias("_stretch")
+        *place, "valid_time", "_run.*", F.explode(F.sequence(number(F.col("valid_time")), number(F.col("valid_time"), last))).alias("_stretch")
     )
     at = F.col("datetime_GMT")
-    met = readings.select("ss_id", *READING, number(at).alias("_stretch")).join(spread, ["ss_id", "_stretch"]).where(
+    site = [c for c in dict.fromkeys([*SITE, *place]) if c in readings.columns]
+    shared = [c for c in place if c in site]
+    met = readings.select(*site, *READING, number(at).alias("_stretch")).join(spread, [*shared, "_stretch"]).where(
         (F.col("valid_time") <= at) & (at < F.col("valid_time") + _hours(valid_hours)) & (ready <= at)
     )
-    best = met.groupBy("_stretch", *SITE, *READING).agg(
+    best = met.groupBy("_stretch", *dict.fromkeys([*shared, *SITE]), *READING).agg(
         F.max_by(F.struct("init_time", "valid_time", "weather"), F.struct("init_time", "valid_time")).alias("_best")
     )
     return best.select("period_mins", *SITE, *READING[1:], "_best.*")

@@ -49,3 +49,18 @@ def test_newest_forecast_at_hand(spark):
                 expected[site, latitude, at] = (*max(suits), values)
     assert len(expected) > 300
     assert found == expected
+
+
+def test_sites_share_the_weather_of_their_spot(spark):
+    weather = skill.weather_at_sites(spark.createDataFrame(
+        [("north", START, START + h * HOUR, "t", float(h)) for h in (3, 6)],
+        "spot string, init_time timestamp, valid_time timestamp, variable string, value float",
+    ), ["spot"])
+    readings = [(5, s, 50.0, float(s), "south" if s == 3 else "north", START + h * HOUR, 1.0) for s in (1, 2, 3) for h in (2, 4, 7)]
+    given = spark.createDataFrame(
+        readings, "period_mins int, ss_id long, latitude_rounded double, longitude_rounded double, spot string, datetime_GMT timestamp, generation_wh double"
+    )
+    found = skill.pair_with_forecasts(given, weather, place=["spot"]).collect()
+    assert sorted((r["ss_id"], r["longitude_rounded"], r["datetime_GMT"], r["weather"]["t"]) for r in found) == [
+        (s, float(s), START + h * HOUR, t) for s in (1, 2) for h, t in ((4, 3.0), (7, 6.0))
+    ]
